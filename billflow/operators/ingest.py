@@ -60,8 +60,11 @@ def flag_archived(files: DataFrame, raw: DataFrame, name_col: str = "raw_name")
 
 
 def ledger_keys(ledger: DataFrame) -> DataFrame:
-    """(filename, clientid) keys of the ledger with their smallest control number."""
-    return ledger.groupBy("filename", "clientid").agg(F.min("controlno").alias("ledger_controlno"))
+    """(filename, clientid) keys of the ledger with their smallest control number and its hash."""
+    return ledger.groupBy("filename", "clientid").agg(
+        F.min("controlno").alias("ledger_controlno"),
+        F.min_by("filehash", "controlno").alias("ledger_hash"),
+    )
 
 
 def has_key_column(names: Column) -> Column:
@@ -116,7 +119,7 @@ def classify_files(
     f = parse_files(f, "latin1", staged=False, content="_parse_content").drop("_parse_content")
     keys = ledger_keys(tables.ledger)
     f = f.join(keys, (f.file_name == keys.filename) & (f.clientid == keys.clientid), "left").select(
-        f["*"], keys.ledger_controlno
+        f["*"], keys.ledger_controlno, keys.ledger_hash
     )
     f = f.withColumn("outcome", ingest_outcome()).withColumn("detail", ingest_detail())
     return f.withColumn("filehash", file_sha256(F.col("content")))
@@ -165,6 +168,7 @@ def ingest_decisions(
         F.col("raw_name"),
         F.col("length"),
         F.col("client_order"),
+        F.col("ledger_hash"),
     )
 
 

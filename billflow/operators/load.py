@@ -78,9 +78,15 @@ def load_manifest(
     carrier: str = DEFAULT_CARRIER,
     client_ids: Iterable[int] = DEFAULT_CLIENT_IDS,
     tokens: Iterable[str] = DEFAULT_EXCLUDED_TOKENS,
+    require_unloaded: bool = True,
+    one_per_number: bool = True,
 ) -> DataFrame:
     """One row per staged blob with its checks, outcome, detail and (for loadable blobs)
-    ``conformed``: its records typed to the fact schema."""
+    ``conformed``: its records typed to the fact schema.
+
+    ``require_unloaded`` and ``one_per_number`` switch off the already-loaded test and
+    the one-blob-per-control-number rule (a repair reloads numbers that have rows).
+    """
     client_ids = [int(i) for i in client_ids]
     p = first_record_keys(parse_staged(staged))
     ledger_names = ledger.select(F.col("filename").alias("_ledger_name")).distinct()
@@ -121,7 +127,7 @@ def load_manifest(
         .when(F.size("controlnos") > 1, "several control numbers")
         .when(F.col("any_invalid"), "invalid values"),
     )
-    return with_load_outcome(p, require_unloaded=True, one_per_number=True)
+    return with_load_outcome(p, require_unloaded=require_unloaded, one_per_number=one_per_number)
 
 
 def with_load_outcome(p: DataFrame, require_unloaded: bool, one_per_number: bool) -> DataFrame:
@@ -169,3 +175,11 @@ def loaded_rows(manifest: DataFrame, outcome: str = "loaded") -> DataFrame:
     """The fact rows of blobs with the given outcome: one per record, repeats kept."""
     rows = manifest.where(F.col("outcome") == outcome).select(F.explode("conformed").alias("r"))
     return rows.select(*[F.col("r")[c].alias(c) for c in FACT_COLUMNS])
+
+
+def conform_blobs(staged: DataFrame) -> DataFrame:
+    """The fact rows of the given staged blobs: every record typed to the fact schema."""
+    idx = index_columns()
+    p = parse_staged(staged)
+    typed = p.select(F.explode(F.transform("body", lambda r: conform_record(r, idx))).alias("r"))
+    return typed.select(*[F.col("r")[c].alias(c) for c in FACT_COLUMNS])

@@ -608,3 +608,109 @@ def approx_charge_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.approx_charge_quantiles(_tables(spark, tables_dir).facts)
 
 
+
+
+# ---------------------------------------------------------------- jobs that write
+#
+# Each of these runs a job against the tables of ``tables_dir`` with a fresh zone
+# folder under the session's warehouse directory, and returns what it wrote.
+
+def _job_zones(spark: SparkSession, name: str):
+    from billflow.plans.zones import fresh_zones
+
+    return fresh_zones(spark, name)
+
+
+def ingest_files(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Batch ingest: ledger rows, staged copies and raw archive of new landing files."""
+    from billflow.plans.ingest_job import DECISION_COLUMNS, run_ingest
+
+    run = run_ingest(spark, _tables(spark, tables_dir), _job_zones(spark, "ingest"), run_ts)
+    return run.decisions.select(*DECISION_COLUMNS)
+
+
+def write_staged_csv(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """The staged CSV files an ingest run writes, read back from the staged zone."""
+    from billflow.plans.ingest_job import run_ingest, written_staged
+
+    zones = _job_zones(spark, "ingest")
+    run = run_ingest(spark, _tables(spark, tables_dir), zones, run_ts)
+    return written_staged(spark, zones, run.run_id).select(
+        F.col("blob_name").alias("staged_name"), "controlno", "clientid", "columns", "records"
+    )
+
+
+def archive_raw(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """The raw archive entries an ingest run writes, read back from the raw zone."""
+    from billflow.plans.ingest_job import run_ingest, written_raw
+
+    zones = _job_zones(spark, "ingest")
+    run = run_ingest(spark, _tables(spark, tables_dir), zones, run_ts)
+    return written_raw(spark, zones, run.run_id).select(
+        F.col("blob_name").alias("raw_name"), "clientid", "file_name", "length", "filehash"
+    )
+
+
+def append_ledger(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """The ledger after an ingest run: the existing rows plus the run's registrations."""
+    from billflow.plans.ingest_job import run_ingest
+    from billflow.plans.zones import state
+
+    base = _tables(spark, tables_dir)
+    zones = _job_zones(spark, "ingest")
+    run_ingest(spark, base, zones, run_ts)
+    return state(spark, base, zones).ledger
+
+
+def resume_ingest(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Restage and archive files already in the ledger but never archived, keeping their numbers."""
+    from billflow.plans.ingest_job import run_ingest
+
+    run = run_ingest(spark, _tables(spark, tables_dir), _job_zones(spark, "resume"), run_ts, register_new=False)
+    return run.decisions.select(
+        "clientid", "filename", "controlno", "staged_name", "raw_name",
+        "ledger_hash", F.col("filehash").alias("current_hash"),
+    )
+
+
+def backfill_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows a daily ingest replayed over the listing history would add."""
+    from billflow.plans.backfill import plan_backfill
+
+    return plan_backfill(_tables(spark, tables_dir))
+
+
+def load_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch load: the fact rows appended from the staged container."""
+    from billflow.plans.load_job import run_load
+
+    return run_load(spark, _tables(spark, tables_dir), _job_zones(spark, "load")).rows
+
+
+def append_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table after a load: existing rows plus the load's rows."""
+    from billflow.plans.load_job import run_load
+    from billflow.plans.zones import state
+
+    base = _tables(spark, tables_dir)
+    zones = _job_zones(spark, "load")
+    run_load(spark, base, zones)
+    return state(spark, base, zones).facts
+
+
+def ingest_and_load(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Ingest new landing files, then load the staged zone including the files just staged."""
+    from billflow.plans.ingest_job import run_ingest
+    from billflow.plans.load_job import run_load
+
+    base = _tables(spark, tables_dir)
+    zones = _job_zones(spark, "ingest-load")
+    run_ingest(spark, base, zones, run_ts)
+    return run_load(spark, base, zones).rows
+
+
+def repair_partial_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the lines of partly loaded control numbers with their staged file's lines."""
+    from billflow.plans.load_job import run_repair
+
+    return run_repair(spark, _tables(spark, tables_dir), _job_zones(spark, "repair")).rows

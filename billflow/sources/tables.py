@@ -38,13 +38,13 @@ def empty(spark: SparkSession, schema) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read one Parquet table; with a schema, conform it (and give an empty table if absent)."""
-    if schema is not None and not _exists(spark, path):
+    if schema is not None and not path_exists(spark, path):
         return empty(spark, schema)
     df = spark.read.parquet(path)
     return conform(df, schema) if schema is not None else df
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
