@@ -14,14 +14,14 @@ from billflow.functions.text import strip_ws
 from billflow.schemas import NULL_TOKENS
 
 # A decimal or exponent number, optionally signed, with white space around it.
-NUMBER_LITERAL = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+NUMBER_LITERAL = r"(?U)^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 # What a stripped measure text must look like to be a number: optional leading
 # minus, digits with at most one point, at least one digit.
 STRIPPED_NUMBER = r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 # A plain decimal text (no exponent) used for integer columns such as pieces.
-PLAIN_DECIMAL = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\s*$"
+PLAIN_DECIMAL = r"(?U)^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\s*$"
 
 
 def is_null_token(col: Column) -> Column:

@@ -89,7 +89,7 @@ def ingest_outcome() -> Column:
 def ingest_detail() -> Column:
     return (
         F.when(F.col("outcome") == "unregistered_client", F.concat(F.lit("folder "), F.col("client_folder")))
-        .when(F.col("outcome") == "already_archived", F.concat(F.lit("raw blob "), F.col("raw_name")))
+        .when(F.col("outcome") == "already_archived", F.concat(F.lit("raw blob "), F.col("raw_name"), F.lit(" exists")))
         .when((F.col("outcome") == "empty_file") & (F.col("length") == 0), "zero bytes")
         .when(F.col("outcome") == "empty_file", "header only")
         .when((F.col("outcome") == "quarantined") & F.col("rejected"), "record longer than header")
@@ -104,8 +104,9 @@ def classify_files(
     """Classify landing files (path, client_folder, file_name, length, content).
 
     Adds client columns, raw_name, staged_name, the parsed header and body, records,
-    rejected, archived, ledger_controlno, filehash, outcome and detail. Files of
-    unregistered folders, transformed names and archived names are not parsed.
+    rejected, archived, ledger_controlno, ledger_hash, filehash, outcome and detail.
+    Only new files (registered folder, no 'transformed' name, not archived) keep
+    their content and are parsed and hashed; the others are decided by name alone.
     """
     f = with_clients(files, tables.clients)
     f = f.withColumn("raw_name", raw_name(F.col("client_name"), F.col("file_name")))
@@ -114,15 +115,34 @@ def classify_files(
     needs_parse = (
         F.col("clientid").isNotNull() & ~is_transformed_name(F.col("file_name")) & ~F.col("archived")
     )
-    # Only new files' bytes are decoded; others keep an empty content for the parse.
-    f = f.withColumn("_parse_content", F.when(needs_parse, F.col("content")).otherwise(F.lit(b"")))
+    # Only new files' bytes are kept and decoded; the others' are dropped here.
+    f = f.withColumn("content", F.when(needs_parse, F.col("content")))
+    f = f.withColumn("_parse_content", F.coalesce(F.col("content"), F.lit(b"")))
     f = parse_files(f, "latin1", staged=False, content="_parse_content").drop("_parse_content")
     keys = ledger_keys(tables.ledger)
     f = f.join(keys, (f.file_name == keys.filename) & (f.clientid == keys.clientid), "left").select(
         f["*"], keys.ledger_controlno, keys.ledger_hash
     )
-    f = f.withColumn("outcome", ingest_outcome()).withColumn("detail", ingest_detail())
-    return f.withColumn("filehash", file_sha256(F.col("content")))
+    f = one_file_per_raw_name(f.withColumn("outcome", ingest_outcome()))
+    f = f.withColumn("detail", ingest_detail())
+    return f.withColumn("filehash", F.when(needs_parse, file_sha256(F.col("content"))))
+
+
+def one_file_per_raw_name(f: DataFrame) -> DataFrame:
+    """Of several files a run would handle under one raw name, keep the first by path.
+
+    Files processed one after another would archive the first under that name, and
+    the next would then find it archived; so the others become 'already_archived'.
+    Groups are the few paths sharing a client and file name, so an aggregate and a
+    join suffice.
+    """
+    handled = F.col("outcome").isin("registered", "restaged")
+    firsts = f.where(handled).groupBy("raw_name").agg(F.min("path").alias("_first_path"))
+    j = f.join(firsts, "raw_name", "left")
+    taken = handled & (F.col("path") != F.col("_first_path"))
+    return j.withColumn("outcome", F.when(taken, F.lit("already_archived")).otherwise(F.col("outcome"))).withColumn(
+        "archived", F.col("archived") | F.coalesce(taken, F.lit(False))
+    ).drop("_first_path")
 
 
 def first_number(ledger: DataFrame) -> int:

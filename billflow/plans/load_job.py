@@ -49,10 +49,11 @@ def run_load(
     manifest = load.load_manifest(blobs, t.ledger, t.facts, carrier, client_ids, tokens)
     decisions = reliable_checkpoint(manifest.select(*DECISION_COLUMNS))
 
-    loading = blobs.join(decisions.where(F.col("outcome") == "loaded").select("blob_name"), "blob_name", "left_semi")
-    rows = load.conform_blobs(loading)
-    zones.append(rows.withColumn("load_id", F.lit(load_id)), "facts", partition_by="load_id")
-    zones.commit_load(spark, load_id, "load")
+    to_load = decisions.where(F.col("outcome") == "loaded").select("blob_name")
+    if to_load.count() > 0:
+        rows = load.conform_blobs(blobs.join(to_load, "blob_name", "left_semi"))
+        zones.append(rows.withColumn("load_id", F.lit(load_id)), "facts", partition_by="load_id")
+        zones.commit_load(spark, load_id, "load")
 
     zones.append(
         decisions.where(F.col("outcome") == "quarantined").select(
