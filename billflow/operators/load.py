@@ -80,12 +80,17 @@ def load_manifest(
     tokens: Iterable[str] = DEFAULT_EXCLUDED_TOKENS,
     require_unloaded: bool = True,
     one_per_number: bool = True,
+    arrival_order: bool = False,
+    claimed: DataFrame | None = None,
 ) -> DataFrame:
     """One row per staged blob with its checks, outcome, detail and (for loadable blobs)
     ``conformed``: its records typed to the fact schema.
 
     ``require_unloaded`` and ``one_per_number`` switch off the already-loaded test and
     the one-blob-per-control-number rule (a repair reloads numbers that have rows).
+    ``arrival_order`` gives a number to its earliest blob by last_modified (then name)
+    instead of the smallest name; ``claimed`` lists control numbers taken by blobs of
+    earlier batches, which count as loaded.
     """
     client_ids = [int(i) for i in client_ids]
     p = first_record_keys(parse_staged(staged))
@@ -108,7 +113,10 @@ def load_manifest(
         & F.col("has_gate_columns") & F.col("gate_pass")
     )
     p = p.withColumn("passes_gate", passes_gate)
-    loaded = facts.select(F.col("controlno").alias("_loaded_no")).where(F.col("_loaded_no").isNotNull()).distinct()
+    loaded = facts.select(F.col("controlno").alias("_loaded_no"))
+    if claimed is not None:
+        loaded = loaded.unionByName(claimed.select(F.col("controlno").alias("_loaded_no")))
+    loaded = loaded.where(F.col("_loaded_no").isNotNull()).distinct()
     p = p.join(loaded, p.first_controlno == loaded._loaded_no, "left")
     p = p.withColumn("already_loaded", F.col("_loaded_no").isNotNull()).drop("_loaded_no")
 
@@ -127,16 +135,21 @@ def load_manifest(
         .when(F.size("controlnos") > 1, "several control numbers")
         .when(F.col("any_invalid"), "invalid values"),
     )
-    return with_load_outcome(p, require_unloaded=require_unloaded, one_per_number=one_per_number)
+    return with_load_outcome(p, require_unloaded, one_per_number, arrival_order)
 
 
-def with_load_outcome(p: DataFrame, require_unloaded: bool, one_per_number: bool) -> DataFrame:
-    """Add ``is_first`` (smallest name among candidates of its number), outcome, detail, controlno."""
+def with_load_outcome(
+    p: DataFrame, require_unloaded: bool, one_per_number: bool, arrival_order: bool = False
+) -> DataFrame:
+    """Add ``is_first`` (the candidate of its number that may load), outcome, detail, controlno."""
     candidate = F.col("passes_gate")
     if require_unloaded:
         candidate = candidate & ~F.col("already_loaded")
+    winner = (
+        F.min_by("blob_name", F.struct("last_modified", "blob_name")) if arrival_order else F.min("blob_name")
+    )
     cands = p.where(candidate).groupBy("first_controlno").agg(
-        F.min("blob_name").alias("_winner"), F.count(F.lit(1)).alias("candidates")
+        winner.alias("_winner"), F.count(F.lit(1)).alias("candidates")
     )
     p = p.join(cands, p.first_controlno.eqNullSafe(cands.first_controlno), "left").select(
         p["*"], cands._winner, cands.candidates

@@ -19,6 +19,7 @@ from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from billflow.operators import load
 from billflow.operators.dispositions import load_dispositions
@@ -29,6 +30,12 @@ from billflow.sources.tables import InvoiceTables
 
 DECISION_COLUMNS = ["blob_name", "outcome", "detail", "controlno", "quarantine_reason"]
 
+CLAIM_SCHEMA = T.StructType([
+    T.StructField("controlno", T.LongType(), True),
+    T.StructField("blob_name", T.StringType(), True),
+    T.StructField("run_id", T.StringType(), True),
+])
+
 
 @dataclass
 class LoadRun:
@@ -40,14 +47,26 @@ class LoadRun:
 def run_load(
     spark: SparkSession, base: InvoiceTables, zones: Zones, carrier: str = DEFAULT_CARRIER,
     client_ids: Iterable[int] = DEFAULT_CLIENT_IDS, tokens: Iterable[str] = DEFAULT_EXCLUDED_TOKENS,
-    staged: DataFrame | None = None,
+    staged: DataFrame | None = None, arrival_order: bool = False,
 ) -> LoadRun:
-    """Load the staged zone (or the given staged blobs) into the fact table."""
+    """Load the staged zone (or the given staged blobs) into the fact table.
+
+    With given blobs (a streaming batch), control numbers claimed by blobs of earlier
+    batches count as loaded, and a number goes to its earliest-arriving blob.
+    """
     load_id = new_run_id("load")
     t = state(spark, base, zones)
     blobs = t.staged if staged is None else staged
-    manifest = load.load_manifest(blobs, t.ledger, t.facts, carrier, client_ids, tokens)
+    claimed = zones.read(spark, "claims", CLAIM_SCHEMA) if staged is not None else None
+    manifest = load.load_manifest(blobs, t.ledger, t.facts, carrier, client_ids, tokens,
+                                  arrival_order=arrival_order, claimed=claimed)
     decisions = reliable_checkpoint(manifest.select(*DECISION_COLUMNS))
+    zones.append(
+        decisions.where(F.col("outcome").isin("loaded", "quarantined")).select(
+            "controlno", "blob_name", F.lit(load_id).alias("run_id")
+        ),
+        "claims",
+    )
 
     to_load = decisions.where(F.col("outcome") == "loaded").select("blob_name")
     if to_load.count() > 0:
