@@ -6,8 +6,6 @@ environment variable.
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
 import os
 import tempfile
 
@@ -52,31 +50,3 @@ def spark():
 def scratch_dir():
     """A new folder for one test's written tables."""
     return tempfile.mkdtemp(prefix="billflow-run-")
-
-
-def normalize(value):
-    """Comparable form of a value from Spark or DuckDB."""
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value
-    if isinstance(value, float):
-        return round(value, 9)
-    if isinstance(value, decimal.Decimal):
-        return value.normalize()
-    if isinstance(value, (bytes, bytearray, memoryview)):
-        return bytes(value)
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    if isinstance(value, dict):
-        return tuple(sorted((k, normalize(v)) for k, v in value.items()))
-    return value
-
-
-def normalized_rows(rows) -> list[tuple]:
-    out = [tuple(normalize(v) for v in row) for row in rows]
-    return sorted(out, key=repr)
-
-
-def spark_rows(df) -> list[tuple]:
-    return normalized_rows([tuple(r) for r in df.collect()])

@@ -11,7 +11,8 @@ import pytest
 
 import model
 from billflow import queries as Q
-from conftest import data_root, normalized_rows, spark_rows
+from conftest import data_root
+from rows import normalized_rows, spark_rows
 
 DATASETS = ["sf0.01", "odd"]
 

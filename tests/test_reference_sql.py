@@ -11,7 +11,7 @@ from billflow import queries
 from billflow.sql import reference_sql
 from billflow.sources.tables import TABLE_NAMES
 
-from conftest import normalized_rows, spark_rows
+from rows import normalized_rows, spark_rows
 
 SQL = reference_sql()
 
