@@ -24,9 +24,13 @@ STRIPPED_NUMBER = r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)$"
 PLAIN_DECIMAL = r"(?U)^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\s*$"
 
 
+# The longest missing-value token has 8 characters; a longer text is never one.
+_TOKEN_MAX_LENGTH = max(len(t) for t in NULL_TOKENS)
+
+
 def is_null_token(col: Column) -> Column:
     """True when the text is NULL or exactly one of the missing-value tokens."""
-    return col.isNull() | col.isin(*NULL_TOKENS)
+    return col.isNull() | ((F.length(col) <= _TOKEN_MAX_LENGTH) & col.isin(*NULL_TOKENS))
 
 
 def null_if_token(col: Column) -> Column:
@@ -52,33 +56,41 @@ def round_measure(value: Column) -> Column:
     return F.rint(value * F.lit(10000.0)) / F.lit(10000.0) + F.lit(0.0)
 
 
+def numeric_literal(col: Column) -> Column:
+    """The number in a text that is one decimal or exponent literal (white space around
+    allowed), else the empty string."""
+    return F.regexp_extract(col, NUMBER_LITERAL, 1)
+
+
 def clean_measure(col: Column) -> Column:
     """The load's measure cleaning: missing means 0.0, a numeric literal is its value,
     other text keeps digits, points and minus signs. NULL marks an invalid value."""
-    literal = F.regexp_extract(col, NUMBER_LITERAL, 1)
+    literal = numeric_literal(col)
     value = (
         F.when(is_null_token(col), F.lit(0.0))
-        .when(col.rlike(NUMBER_LITERAL), literal.try_cast("double"))
+        .when(literal != "", literal.try_cast("double"))
         .otherwise(zero_fill_to_double(strip_non_numeric(col)))
     )
     return round_measure(value)
 
 
+def _integral(dec: Column, kind: str) -> Column:
+    return F.when(dec == F.floor(dec), dec.try_cast(kind))
+
+
 def cast_key(col: Column) -> Column:
     """Integer value of a key text such as '11816', ' 11816', '11816.0' or '1.1816e4'.
 
     NULL when the text is missing, not a number, not integral or outside 64 bits.
     """
-    literal = F.regexp_extract(col, NUMBER_LITERAL, 1)
-    dec = F.when(col.rlike(NUMBER_LITERAL), literal.try_cast("decimal(38,18)"))
-    return F.when(dec == F.floor(dec), dec.try_cast("bigint"))
+    literal = numeric_literal(col)
+    return _integral(F.when(literal != "", literal.try_cast("decimal(38,18)")), "bigint")
 
 
 def cast_int_text(col: Column) -> Column:
     """Integer value of an integral plain decimal text (pieces); NULL if missing or invalid."""
     literal = F.regexp_extract(col, PLAIN_DECIMAL, 1)
-    dec = F.when(col.rlike(PLAIN_DECIMAL), literal.try_cast("decimal(38,18)"))
-    return F.when(dec == F.floor(dec), dec.try_cast("int"))
+    return _integral(F.when(literal != "", literal.try_cast("decimal(38,18)")), "int")
 
 
 def normalize_carrier(col: Column) -> Column:
@@ -86,45 +98,40 @@ def normalize_carrier(col: Column) -> Column:
     return F.upper(strip_ws(col))
 
 
-# Accepted date forms: yyyy-MM-dd, yyyyMMdd and M/d/yyyy.
-_DATE_FORMS = [
-    (r"(\d{4})-(\d{2})-(\d{2})", (1, 2, 3)),
-    (r"(\d{4})(\d{2})(\d{2})", (1, 2, 3)),
-    (r"(\d{1,2})/(\d{1,2})/(\d{4})", (3, 1, 2)),
-]
-_TIME_PART = r" (\d{1,2}):(\d{2})(?::(\d{2}))?"
+def _date_text(col: Column) -> Column:
+    """The text of an accepted date form rewritten as yyyy-MM-dd, else NULL.
 
-
-def _iso_date_text(col: Column, pattern: str, order: tuple[int, int, int]) -> Column:
-    y, m, d = (F.regexp_extract(col, pattern, i) for i in order)
-    return F.when(
-        col.rlike(pattern),
-        F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0")),
+    Accepted: yyyy-MM-dd, yyyyMMdd and M/d/yyyy (month and day with or without a
+    leading zero). A cheap shape check picks the form; string slicing rebuilds it.
+    """
+    us = F.split(col, "/")
+    return (
+        F.when(col.rlike(r"^\d{4}-\d{2}-\d{2}$"), col)
+        .when(col.rlike(r"^\d{8}$"), F.concat_ws("-", F.substring(col, 1, 4), F.substring(col, 5, 2), F.substring(col, 7, 2)))
+        .when(col.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.concat_ws(
+            "-", F.get(us, 2), F.lpad(F.get(us, 0), 2, "0"), F.lpad(F.get(us, 1), 2, "0")))
     )
 
 
 def parse_date(col: Column) -> Column:
     """Date from yyyy-MM-dd, yyyyMMdd or M/d/yyyy; NULL unless a real calendar date."""
-    candidates = [
-        _iso_date_text(col, f"^{p}$", order).try_cast("date") for p, order in _DATE_FORMS
-    ]
-    return F.coalesce(*candidates)
+    return _date_text(col).try_cast("date")
+
+
+# An accepted date, a space, then H:mm or H:mm:ss.
+_TIMESTAMP_SHAPE = r"^(\S+) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
 
 
 def parse_timestamp(col: Column) -> Column:
     """Wall-clock timestamp from an accepted date, a space and H:mm or H:mm:ss."""
-    out = []
-    for p, order in _DATE_FORMS:
-        full = f"^{p}{_TIME_PART}$"
-        date_text = _iso_date_text(col, full, order)
-        hour = F.regexp_extract(col, full, 4)
-        minute = F.regexp_extract(col, full, 5)
-        second = F.regexp_extract(col, full, 6)
-        second = F.when(second == "", F.lit("00")).otherwise(second)
-        ok = (hour.try_cast("int") < 24) & (minute.try_cast("int") < 60) & (second.try_cast("int") < 60)
-        text = F.concat(date_text, F.lit(" "), F.lpad(hour, 2, "0"), F.lit(":"), minute, F.lit(":"), second)
-        out.append(F.when(date_text.isNotNull() & ok, text.try_cast("timestamp_ntz")))
-    return F.coalesce(*out)
+    shaped = col.rlike(_TIMESTAMP_SHAPE)
+    date_text = _date_text(F.substring_index(col, " ", 1))
+    clock = F.split(F.substring_index(col, " ", -1), ":")
+    hour, minute = F.get(clock, 0), F.get(clock, 1)
+    second = F.coalesce(F.get(clock, 2), F.lit("00"))
+    ok = (hour.try_cast("int") < 24) & (minute.try_cast("int") < 60) & (second.try_cast("int") < 60)
+    text = F.concat(date_text, F.lit(" "), F.lpad(hour, 2, "0"), F.lit(":"), minute, F.lit(":"), second)
+    return F.when(shaped & date_text.isNotNull() & ok, text.try_cast("timestamp_ntz"))
 
 
 def date_invalid(raw: Column, parsed: Column) -> Column:

@@ -71,6 +71,38 @@ def _has_all(names: Column, columns: list[str]) -> Column:
     return F.coalesce(F.size(F.array_except(F.array(*[F.lit(c) for c in columns]), names)) == 0, F.lit(False))
 
 
+SUMMARY_COLUMNS = [
+    "blob_name", "last_modified", "names", "records", "rejected",
+    "first_controlno_text", "first_childid_text", "first_carrier_text",
+    "first_controlno", "first_childid", "first_carrier", "has_fact_columns",
+]
+
+
+def blob_summary(staged: DataFrame) -> DataFrame:
+    """One row per staged blob without its records: header names, counts, first-record
+    keys and the quality of its records typed to the fact schema.
+
+    Records are exploded, typed and aggregated back per blob in one pass. A blob's
+    records sit in the task that parsed it, so the partial aggregate leaves one row
+    per blob before the shuffle, and every later join moves only these rows.
+    """
+    p = first_record_keys(parse_staged(staged))
+    p = p.withColumn("has_fact_columns", _has_all(F.col("names"), FACT_COLUMNS))
+    idx = index_columns()
+    typed_body = F.when(F.col("has_fact_columns") & ~F.col("rejected"), F.col("body"))
+    keys = [c for c in SUMMARY_COLUMNS]
+    e = p.select(*keys, *idx.values(), F.posexplode_outer(typed_body).alias("_pos", "_rec"))
+    rec = conform_record(F.col("_rec"), idx)
+    present = F.col("_rec").isNotNull()
+    e = e.select(*keys, F.when(present, rec["invalid"]).alias("_invalid"),
+                 F.when(present, rec["controlno"]).alias("_no"))
+    return e.groupBy(*keys).agg(
+        F.coalesce(F.max("_invalid"), F.lit(False)).alias("any_invalid"),
+        F.min("_no").alias("_min_no"),
+        F.max("_no").alias("_max_no"),
+    )
+
+
 def load_manifest(
     staged: DataFrame,
     ledger: DataFrame,
@@ -83,8 +115,7 @@ def load_manifest(
     arrival_order: bool = False,
     claimed: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per staged blob with its checks, outcome, detail and (for loadable blobs)
-    ``conformed``: its records typed to the fact schema.
+    """One row per staged blob with its checks, outcome, detail and quarantine reason.
 
     ``require_unloaded`` and ``one_per_number`` switch off the already-loaded test and
     the one-blob-per-control-number rule (a repair reloads numbers that have rows).
@@ -93,7 +124,7 @@ def load_manifest(
     earlier batches, which count as loaded.
     """
     client_ids = [int(i) for i in client_ids]
-    p = first_record_keys(parse_staged(staged))
+    p = blob_summary(staged)
     ledger_names = ledger.select(F.col("filename").alias("_ledger_name")).distinct()
     p = p.join(ledger_names, p.blob_name == ledger_names._ledger_name, "left")
     p = p.withColumn("csv", is_csv_name(F.col("blob_name")))
@@ -101,7 +132,6 @@ def load_manifest(
     p = p.withColumn("in_ledger", F.col("_ledger_name").isNotNull()).drop("_ledger_name")
     p = p.withColumn("has_records", F.coalesce((F.col("records") > 0) & ~F.col("rejected"), F.lit(False)))
     p = p.withColumn("has_gate_columns", _has_all(F.col("names"), GATE_COLUMNS))
-    p = p.withColumn("has_fact_columns", _has_all(F.col("names"), FACT_COLUMNS))
     p = p.withColumn(
         "gate_pass",
         F.coalesce(
@@ -119,22 +149,12 @@ def load_manifest(
     loaded = loaded.where(F.col("_loaded_no").isNotNull()).distinct()
     p = p.join(loaded, p.first_controlno == loaded._loaded_no, "left")
     p = p.withColumn("already_loaded", F.col("_loaded_no").isNotNull()).drop("_loaded_no")
-
-    # Records typed to the fact schema, only for blobs that reach the quarantine check.
-    idx = index_columns()
-    conformed = F.transform(F.col("body"), lambda r: conform_record(r, idx))
-    p = p.withColumn("conformed", F.when(F.col("passes_gate") & F.col("has_fact_columns"), conformed))
-    p = p.withColumn(
-        "controlnos",
-        F.array_sort(F.array_distinct(F.filter(F.transform("conformed", lambda s: s["controlno"]), lambda x: x.isNotNull()))),
-    )
-    p = p.withColumn("any_invalid", F.coalesce(F.exists("conformed", lambda s: s["invalid"]), F.lit(False)))
     p = p.withColumn(
         "quarantine_reason",
         F.when(~F.col("has_fact_columns"), "missing fact columns")
-        .when(F.size("controlnos") > 1, "several control numbers")
+        .when(F.col("_min_no") != F.col("_max_no"), "several control numbers")
         .when(F.col("any_invalid"), "invalid values"),
-    )
+    ).drop("_min_no", "_max_no")
     return with_load_outcome(p, require_unloaded, one_per_number, arrival_order)
 
 
@@ -184,15 +204,21 @@ def with_load_outcome(
     )
 
 
-def loaded_rows(manifest: DataFrame, outcome: str = "loaded") -> DataFrame:
-    """The fact rows of blobs with the given outcome: one per record, repeats kept."""
-    rows = manifest.where(F.col("outcome") == outcome).select(F.explode("conformed").alias("r"))
-    return rows.select(*[F.col("r")[c].alias(c) for c in FACT_COLUMNS])
+def conformed_records(parsed: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """One row per record of parsed blobs: keys, record_no, the 34 typed fact columns, invalid.
+
+    The records are exploded first, so the typing runs as generated code per row
+    rather than inside an array lambda.
+    """
+    keys = keys or ["blob_name"]
+    idx = index_columns()
+    e = parsed.where(~F.col("rejected")).select(*keys, *idx.values(), F.posexplode("body").alias("_pos", "_rec"))
+    s = e.select(*keys, (F.col("_pos") + 1).cast("bigint").alias("record_no"),
+                 conform_record(F.col("_rec"), idx).alias("r"))
+    return s.select(*keys, "record_no", *[F.col("r")[c].alias(c) for c in FACT_COLUMNS],
+                    F.col("r.invalid").alias("invalid"))
 
 
 def conform_blobs(staged: DataFrame) -> DataFrame:
     """The fact rows of the given staged blobs: every record typed to the fact schema."""
-    idx = index_columns()
-    p = parse_staged(staged)
-    typed = p.select(F.explode(F.transform("body", lambda r: conform_record(r, idx))).alias("r"))
-    return typed.select(*[F.col("r")[c].alias(c) for c in FACT_COLUMNS])
+    return conformed_records(parse_staged(staged)).select(*FACT_COLUMNS)

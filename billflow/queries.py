@@ -352,18 +352,9 @@ def _staged_records(t: InvoiceTables) -> DataFrame:
 
 def conform_fact_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged records typed to the fact schema, with an invalid flag."""
-    from billflow.operators.conform import conform_record
-
     p = _staged_csv_parsed(_tables(spark, tables_dir))
     need = F.array(*[F.lit(c) for c in FACT_COLUMNS])
-    p = p.where((F.size(F.array_except(need, F.col("names"))) == 0) & ~F.col("rejected"))
-    idx = load.index_columns()
-    e = p.select("blob_name", *idx.values(), F.posexplode("body").alias("_pos", "_rec"))
-    typed = e.select(
-        "blob_name", (F.col("_pos") + 1).cast("bigint").alias("record_no"),
-        conform_record(F.col("_rec"), idx).alias("r"),
-    )
-    return typed.select("blob_name", "record_no", *[F.col("r")[c].alias(c) for c in FACT_COLUMNS], F.col("r.invalid").alias("invalid"))
+    return load.conformed_records(p.where(F.size(F.array_except(need, F.col("names"))) == 0))
 
 
 def clean_measures(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,6 +51,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table of whole files over the cluster when its scan gives fewer
+    partitions than there are task slots.
+
+    Parsing a file costs far more than reading it, and a small table of large
+    files can arrive as a single row group, which would put every file in one task.
+    A large table already scans into many partitions and is left as it is.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 @dataclass(frozen=True)
 class InvoiceTables:
     """The inputs of the ingest and load jobs.
@@ -79,8 +93,8 @@ def read_tables(spark: SparkSession, folder: str) -> InvoiceTables:
     """Read the six tables stored as ``<folder>/<name>.parquet``."""
     return InvoiceTables(
         clients=read_table(spark, table_path(folder, "carrier_clients"), CLIENT_SCHEMA),
-        landing=read_table(spark, table_path(folder, "landing_files"), LANDING_SCHEMA),
-        staged=read_table(spark, table_path(folder, "staged_blobs"), BLOB_SCHEMA),
+        landing=spread(read_table(spark, table_path(folder, "landing_files"), LANDING_SCHEMA)),
+        staged=spread(read_table(spark, table_path(folder, "staged_blobs"), BLOB_SCHEMA)),
         raw=read_table(spark, table_path(folder, "raw_blobs"), RAW_LISTING_SCHEMA),
         ledger=read_table(spark, table_path(folder, "control_master"), LEDGER_SCHEMA),
         facts=read_table(spark, table_path(folder, "ebill_facts"), FACT_SCHEMA),
