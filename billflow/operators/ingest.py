@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billflow.functions.naming import file_sha256, ledger_timestamp, raw_name, staged_name
@@ -52,10 +52,18 @@ def lookup_client(files: DataFrame, clients: DataFrame) -> DataFrame:
 
 
 def flag_archived(files: DataFrame, raw: DataFrame, name_col: str = "raw_name") -> DataFrame:
-    """Add ``archived``: the file's raw name is a blob name of the raw archive (exact)."""
+    """Add ``archived``: the file's raw name is a blob name of the raw archive (exact).
+
+    Files without a raw name (unregistered folders) join on '/' and their path, which
+    no archive name equals, so they spread over the join instead of sharing one key.
+    """
     names = raw.select(F.col("blob_name").alias("_archived_name")).distinct()
-    return files.join(names, files[name_col] == names._archived_name, "left").select(
-        files["*"], F.col("_archived_name").isNotNull().alias("archived")
+    key = F.col(name_col)
+    if "path" in files.columns:
+        key = F.coalesce(key, F.concat(F.lit("/"), F.col("path")))
+    keyed = files.withColumn("_archive_key", key)
+    return keyed.join(names, keyed._archive_key == names._archived_name, "left").select(
+        *[keyed[c] for c in files.columns], F.col("_archived_name").isNotNull().alias("archived")
     )
 
 
@@ -133,16 +141,16 @@ def one_file_per_raw_name(f: DataFrame) -> DataFrame:
 
     Files processed one after another would archive the first under that name, and
     the next would then find it archived; so the others become 'already_archived'.
-    Groups are the few paths sharing a client and file name, so an aggregate and a
-    join suffice.
+    The window is keyed by raw name, or by path for files without one (unregistered
+    folders), so those do not gather in one task.
     """
     handled = F.col("outcome").isin("registered", "restaged")
-    firsts = f.where(handled).groupBy("raw_name").agg(F.min("path").alias("_first_path"))
-    j = f.join(firsts, "raw_name", "left")
-    taken = handled & (F.col("path") != F.col("_first_path"))
-    return j.withColumn("outcome", F.when(taken, F.lit("already_archived")).otherwise(F.col("outcome"))).withColumn(
-        "archived", F.col("archived") | F.coalesce(taken, F.lit(False))
-    ).drop("_first_path")
+    claim = Window.partitionBy(F.coalesce(F.col("raw_name"), F.col("path")))
+    first_path = F.min(F.when(handled, F.col("path"))).over(claim)
+    taken = handled & (F.col("path") != first_path)
+    return f.withColumn("_taken", taken).withColumn(
+        "outcome", F.when(F.col("_taken"), F.lit("already_archived")).otherwise(F.col("outcome"))
+    ).withColumn("archived", F.col("archived") | F.col("_taken")).drop("_taken")
 
 
 def first_number(ledger: DataFrame) -> int:
