@@ -82,3 +82,22 @@ def invalid_columns(rec: Column, idx: dict[str, Column]) -> Column:
         for c in FACT_COLUMNS
     ]
     return F.filter(F.array(*names), lambda x: x.isNotNull())
+
+
+def typed_columns(rec: Column, idx: dict[str, Column]) -> list[Column]:
+    """The 34 typed fact columns of one record, plus the raw texts the validity check needs."""
+    out = [typed_value(c, field(rec, idx[c]))[0].alias(c) for c in FACT_COLUMNS]
+    raw = DATE_COLUMNS + TIMESTAMP_COLUMNS + INTEGER_TEXT_COLUMNS
+    return out + [field(rec, idx[c]).alias(f"_raw_{c}") for c in raw]
+
+
+def invalid_flag() -> Column:
+    """``invalid`` computed from the columns of ``typed_columns``, so no value is typed twice."""
+    flags = []
+    for c in FACT_COLUMNS:
+        v = F.col(c)
+        if c in ("controlno", "childid") or c in MEASURE_COLUMNS:
+            flags.append(v.isNull())
+        elif c in DATE_COLUMNS + TIMESTAMP_COLUMNS + INTEGER_TEXT_COLUMNS:
+            flags.append(~is_null_token(F.col(f"_raw_{c}")) & v.isNull())
+    return reduce(or_, [F.coalesce(f, F.lit(False)) for f in flags])

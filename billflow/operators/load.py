@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billflow.functions.values import cast_key, normalize_carrier
-from billflow.operators.conform import conform_record, field
+from billflow.operators.conform import field, invalid_flag, typed_columns
 from billflow.schemas import (
     DEFAULT_CARRIER,
     DEFAULT_CLIENT_IDS,
@@ -92,10 +92,9 @@ def blob_summary(staged: DataFrame) -> DataFrame:
     typed_body = F.when(F.col("has_fact_columns") & ~F.col("rejected"), F.col("body"))
     keys = [c for c in SUMMARY_COLUMNS]
     e = p.select(*keys, *idx.values(), F.posexplode_outer(typed_body).alias("_pos", "_rec"))
-    rec = conform_record(F.col("_rec"), idx)
-    present = F.col("_rec").isNotNull()
-    e = e.select(*keys, F.when(present, rec["invalid"]).alias("_invalid"),
-                 F.when(present, rec["controlno"]).alias("_no"))
+    typed = e.select(*keys, F.col("_rec").isNotNull().alias("_present"), *typed_columns(F.col("_rec"), idx))
+    e = typed.select(*keys, F.when(F.col("_present"), invalid_flag()).alias("_invalid"),
+                     F.when(F.col("_present"), F.col("controlno")).alias("_no"))
     return e.groupBy(*keys).agg(
         F.coalesce(F.max("_invalid"), F.lit(False)).alias("any_invalid"),
         F.min("_no").alias("_min_no"),
@@ -213,10 +212,9 @@ def conformed_records(parsed: DataFrame, keys: list[str] | None = None) -> DataF
     keys = keys or ["blob_name"]
     idx = index_columns()
     e = parsed.where(~F.col("rejected")).select(*keys, *idx.values(), F.posexplode("body").alias("_pos", "_rec"))
-    s = e.select(*keys, (F.col("_pos") + 1).cast("bigint").alias("record_no"),
-                 conform_record(F.col("_rec"), idx).alias("r"))
-    return s.select(*keys, "record_no", *[F.col("r")[c].alias(c) for c in FACT_COLUMNS],
-                    F.col("r.invalid").alias("invalid"))
+    typed = e.select(*keys, (F.col("_pos") + 1).cast("bigint").alias("record_no"),
+                     *typed_columns(F.col("_rec"), idx))
+    return typed.select(*keys, "record_no", *FACT_COLUMNS, invalid_flag().alias("invalid"))
 
 
 def conform_blobs(staged: DataFrame) -> DataFrame:
