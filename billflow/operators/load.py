@@ -78,7 +78,7 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def blob_summary(staged: DataFrame) -> DataFrame:
+def blob_summary(staged: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """One row per staged blob without its records: header names, counts, first-record
     keys and the quality of its records typed to the fact schema.
 
@@ -86,7 +86,7 @@ def blob_summary(staged: DataFrame) -> DataFrame:
     records sit in the task that parsed it, so the partial aggregate leaves one row
     per blob before the shuffle, and every later join moves only these rows.
     """
-    p = first_record_keys(parse_staged(staged))
+    p = first_record_keys(parse_staged(staged) if parsed is None else parsed)
     p = p.withColumn("has_fact_columns", _has_all(F.col("names"), FACT_COLUMNS))
     idx = index_columns()
     typed_body = F.when(F.col("has_fact_columns") & ~F.col("rejected"), F.col("body"))
@@ -113,6 +113,7 @@ def load_manifest(
     one_per_number: bool = True,
     arrival_order: bool = False,
     claimed: DataFrame | None = None,
+    parsed: DataFrame | None = None,
 ) -> DataFrame:
     """One row per staged blob with its checks, outcome, detail and quarantine reason.
 
@@ -120,10 +121,11 @@ def load_manifest(
     the one-blob-per-control-number rule (a repair reloads numbers that have rows).
     ``arrival_order`` gives a number to its earliest blob by last_modified (then name)
     instead of the smallest name; ``claimed`` lists control numbers taken by blobs of
-    earlier batches, which count as loaded.
+    earlier batches, which count as loaded. ``parsed`` is ``parse_staged(staged)`` when
+    the caller already has it.
     """
     client_ids = [int(i) for i in client_ids]
-    p = blob_summary(staged)
+    p = blob_summary(staged, parsed)
     ledger_names = ledger.select(F.col("filename").alias("_ledger_name")).distinct()
     p = p.join(ledger_names, p.blob_name == ledger_names._ledger_name, "left")
     p = p.withColumn("csv", is_csv_name(F.col("blob_name")))

@@ -58,8 +58,10 @@ def run_load(
     t = state(spark, base, zones)
     blobs = t.staged if staged is None else staged
     claimed = zones.read(spark, "claims", CLAIM_SCHEMA) if staged is not None else None
+    # The blobs are parsed once for the run: the decisions and the loaded lines both use it.
+    parsed = load.parse_staged(blobs).persist()
     manifest = load.load_manifest(blobs, t.ledger, t.facts, carrier, client_ids, tokens,
-                                  arrival_order=arrival_order, claimed=claimed)
+                                  arrival_order=arrival_order, claimed=claimed, parsed=parsed)
     decisions = reliable_checkpoint(manifest.select(*DECISION_COLUMNS))
     zones.append(
         decisions.where(F.col("outcome").isin("loaded", "quarantined")).select(
@@ -70,9 +72,10 @@ def run_load(
 
     to_load = decisions.where(F.col("outcome") == "loaded").select("blob_name")
     if to_load.count() > 0:
-        rows = load.conform_blobs(blobs.join(to_load, "blob_name", "left_semi"))
+        rows = load.conformed_records(parsed.join(to_load, "blob_name", "left_semi")).select(*FACT_COLUMNS)
         zones.append(rows.withColumn("load_id", F.lit(load_id)), "facts", partition_by="load_id")
         zones.commit_load(spark, load_id, "load")
+    parsed.unpersist()
 
     zones.append(
         decisions.where(F.col("outcome") == "quarantined").select(
