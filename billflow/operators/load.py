@@ -12,7 +12,7 @@ from functools import reduce
 from operator import or_
 from typing import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billflow.functions.values import cast_key, normalize_carrier
@@ -166,16 +166,19 @@ def with_load_outcome(
     candidate = F.col("passes_gate")
     if require_unloaded:
         candidate = candidate & ~F.col("already_loaded")
-    winner = (
-        F.min_by("blob_name", F.struct("last_modified", "blob_name")) if arrival_order else F.min("blob_name")
+    # Candidates compete per control number; every other blob is its own group, so
+    # blobs without a number do not gather in one task. The rows are per blob.
+    group = Window.partitionBy(
+        F.when(candidate, F.lit(True)).otherwise(F.lit(False)),
+        F.when(candidate, F.col("first_controlno")),
+        F.when(~candidate, F.col("blob_name")),
     )
-    cands = p.where(candidate).groupBy("first_controlno").agg(
-        winner.alias("_winner"), F.count(F.lit(1)).alias("candidates")
-    )
-    p = p.join(cands, p.first_controlno.eqNullSafe(cands.first_controlno), "left").select(
-        p["*"], cands._winner, cands.candidates
-    )
-    p = p.withColumn("is_first", F.coalesce(F.col("_winner") == F.col("blob_name"), F.lit(False))).drop("_winner")
+    order = F.struct("last_modified", "blob_name") if arrival_order else F.struct("blob_name")
+    p = p.withColumn("_order", order)
+    p = p.withColumn("_winner", F.min(F.when(candidate, F.col("_order"))).over(group))
+    p = p.withColumn("candidates", F.count(F.when(candidate, F.lit(1))).over(group).cast("bigint"))
+    p = p.withColumn("is_first", F.coalesce(candidate & (F.col("_winner") == F.col("_order")), F.lit(False)))
+    p = p.drop("_winner", "_order")
     outcome = (
         F.when(~F.col("csv"), "not_csv")
         .when(F.col("excluded"), "excluded_client")
