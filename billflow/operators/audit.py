@@ -262,3 +262,20 @@ def double_loaded_lines(facts: DataFrame) -> DataFrame:
         F.col("controlno_a").cast("bigint"), F.col("controlno_b").cast("bigint"),
         F.col("shared_lines").cast("bigint"), F.col("lines_a").cast("bigint"), F.col("lines_b").cast("bigint"),
     )
+
+
+def staged_count_mismatches(staged_summary: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Staged '.csv' blobs whose record count differs from the ledger's record count for the
+    control number of their first record, found before the load appends a short or long file.
+
+    blob_name, controlno, staged_records, ledger_recordcount. Blobs whose number has no
+    ledger row, or a null record count, are not compared.
+    """
+    led = ledger_by_controlno(ledger).where(F.col("recordcount").isNotNull())
+    s = staged_summary.where(F.col("first_controlno").isNotNull() & ~F.col("rejected")).select(
+        "blob_name", F.col("first_controlno").alias("controlno"), F.col("records").alias("staged_records")
+    )
+    j = s.join(led.select("controlno", F.col("recordcount").alias("ledger_recordcount")), "controlno")
+    return j.where(F.col("staged_records") != F.col("ledger_recordcount")).select(
+        "blob_name", "controlno", "staged_records", "ledger_recordcount"
+    )

@@ -572,6 +572,13 @@ def header_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.header_variants(_tables(spark, tables_dir).landing)
 
 
+def staged_count_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged blobs whose record count differs from the ledger's count for their control number."""
+    t = _tables(spark, tables_dir)
+    csv_blobs = t.staged.where(csvscan.is_csv_name(F.col("blob_name")))
+    return audit.staged_count_mismatches(load.blob_summary(csv_blobs), t.ledger)
+
+
 def repeated_fact_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identical repeated lines within each control number."""
     return audit.repeated_fact_lines(_tables(spark, tables_dir).facts)

@@ -4,6 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
+
+
+def data_root() -> str:
+    """The folder holding sf0.001, sf0.01, sf0.1 and odd (from TEST_DATA_DIR)."""
+    return os.environ["TEST_DATA_DIR"]
 
 
 def normalize(value):

@@ -11,8 +11,7 @@ import pytest
 
 import model
 from billflow import queries as Q
-from conftest import data_root
-from rows import normalized_rows, spark_rows
+from rows import data_root, normalized_rows, spark_rows
 
 DATASETS = ["sf0.01", "odd"]
 
@@ -164,3 +163,22 @@ def test_write_staged_csv_round_trip(spark, case, scratch_dir):
     for name, content in written.items():
         assert content.decode("utf-8") == model.staged_text(decided[name])
     assert run.decisions.count() == len(decided)
+
+
+def test_staged_count_mismatches(spark, case):
+    folder, t = case
+    counts = {}
+    for m in t["control_master"]:
+        if m["controlno"] is not None and m["recordcount"] is not None:
+            counts.setdefault(m["controlno"], m["recordcount"])
+    expected = []
+    for b in t["staged_blobs"]:
+        if not b["blob_name"].endswith(".csv"):
+            continue
+        p = model.parse_staged(b)
+        if p["rejected"] or not p["records"]:
+            continue
+        no = model.cast_key(model.field(p["records"][0], p["names"], "controlno"))
+        if no in counts and counts[no] != len(p["records"]):
+            expected.append((b["blob_name"], no, len(p["records"]), counts[no]))
+    assert spark_rows(Q.staged_count_mismatches(spark, folder)) == normalized_rows(expected)
