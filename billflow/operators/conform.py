@@ -1,10 +1,10 @@
 """Typing staged records to the 34-column fact schema.
 
 Each record is an array of field texts; a column is found by its 1-based position
-in the file's normalised header (0 when absent). ``conform_record`` builds the
-typed struct of one record plus an ``invalid`` flag; it is applied inside
-``transform`` over a file's records, so a whole file is typed in its own row and
-file-level checks (any invalid value, several control numbers) need no shuffle.
+in the file's normalised header (0 when absent). ``typed_columns`` types one
+exploded record in a single projection, and ``invalid_flag`` then derives the
+record's validity from those typed columns, so every value is converted once and
+in generated code.
 """
 
 from __future__ import annotations
@@ -64,26 +64,6 @@ def typed_value(column: str, text: Column) -> tuple[Column, Column]:
     return null_if_token(text), F.lit(False)
 
 
-def conform_record(rec: Column, idx: dict[str, Column]) -> Column:
-    """struct(<34 typed fact columns>, invalid) for one record."""
-    values, flags = [], []
-    for c in FACT_COLUMNS:
-        v, bad = typed_value(c, field(rec, idx[c]))
-        values.append(v.alias(c))
-        flags.append(F.coalesce(bad, F.lit(False)))
-    invalid = reduce(or_, flags)
-    return F.struct(*values, invalid.alias("invalid"))
-
-
-def invalid_columns(rec: Column, idx: dict[str, Column]) -> Column:
-    """Names of the fact columns whose value in this record does not convert."""
-    names = [
-        F.when(F.coalesce(typed_value(c, field(rec, idx[c]))[1], F.lit(False)), F.lit(c))
-        for c in FACT_COLUMNS
-    ]
-    return F.filter(F.array(*names), lambda x: x.isNotNull())
-
-
 def typed_columns(rec: Column, idx: dict[str, Column]) -> list[Column]:
     """The 34 typed fact columns of one record, plus the raw texts the validity check needs."""
     out = [typed_value(c, field(rec, idx[c]))[0].alias(c) for c in FACT_COLUMNS]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from billflow.functions.naming import file_sha256, ledger_timestamp, raw_name, staged_name
 from billflow.operators.numbering import number_consecutively
 from billflow.schemas import DEFAULT_CARRIER, DEFAULT_RUN_TS, FIRST_CONTROLNO, SOURCE_SYSTEM
-from billflow.sources.csvscan import is_transformed_name, parse_files, parse_source_files, source_records
+from billflow.sources.csvscan import is_transformed_name, parse_files
 from billflow.sources.landing import current_versions
 from billflow.sources.tables import InvoiceTables
 
@@ -208,18 +208,6 @@ def classify_current(tables: InvoiceTables, run_ts: datetime | str = DEFAULT_RUN
     return classify_files(cur, tables, run_ts)
 
 
-def count_records(classified: DataFrame) -> DataFrame:
-    """path, records: parsed records of registered non-transformed files (NULL if rejected)."""
-    f = classified.where(F.col("clientid").isNotNull() & ~is_transformed_name(F.col("file_name")))
-    return f.select("path", F.when(~F.col("rejected"), F.col("records")).alias("records"))
-
-
-def stamp_lineage(parsed_kept: DataFrame) -> DataFrame:
-    """Records of kept files with their control number and client id in front."""
-    recs = source_records(parsed_kept, keys=["controlno", "clientid", "path"])
-    return recs
-
-
 def assign_carrier(parsed: DataFrame, carrier: str = DEFAULT_CARRIER) -> DataFrame:
     """Per record: the carrier code set on it, and the text of the file's own carrier column."""
     exploded = parsed.where(~F.col("rejected")).select(
@@ -231,10 +219,3 @@ def assign_carrier(parsed: DataFrame, carrier: str = DEFAULT_CARRIER) -> DataFra
         F.lit(carrier).alias("carrier"),
         F.get(F.col("_rec"), F.col("_ci") - 1).alias("source_carrier"),
     )
-
-
-__all__ = [
-    "INGEST_OUTCOMES", "next_controlno", "with_clients", "lookup_client", "flag_archived",
-    "ledger_keys", "classify_files", "classify_current", "assign_controlnos", "ingest_decisions",
-    "count_records", "stamp_lineage", "assign_carrier", "parse_source_files", "source_records",
-]

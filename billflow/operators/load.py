@@ -23,7 +23,6 @@ from billflow.schemas import (
     DEFAULT_EXCLUDED_TOKENS,
     FACT_COLUMNS,
     GATE_COLUMNS,
-    SOURCE_COLUMNS,
 )
 from billflow.sources.csvscan import INDEXED_COLUMNS, is_csv_name, parse_files
 
@@ -32,9 +31,6 @@ LOAD_OUTCOMES = [
     "not_carrier_client", "already_loaded", "duplicate_controlno", "quarantined", "loaded",
 ]
 
-ALL_COLUMNS = INDEXED_COLUMNS
-
-
 def excluded_name(blob_name: Column, tokens: Iterable[str] = DEFAULT_EXCLUDED_TOKENS) -> Column:
     """The lower-cased name contains one of the tokens anywhere."""
     lowered = F.lower(blob_name)
@@ -50,7 +46,7 @@ def parse_staged(staged: DataFrame) -> DataFrame:
 
 
 def index_columns() -> dict[str, Column]:
-    return {c: F.col(f"_i_{c}") for c in ALL_COLUMNS}
+    return {c: F.col(f"_i_{c}") for c in INDEXED_COLUMNS}
 
 
 def first_record_keys(parsed: DataFrame) -> DataFrame:
