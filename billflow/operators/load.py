@@ -37,11 +37,16 @@ def excluded_name(blob_name: Column, tokens: Iterable[str] = DEFAULT_EXCLUDED_TO
     return reduce(or_, [lowered.contains(t) for t in tokens])
 
 
-def parse_staged(staged: DataFrame) -> DataFrame:
-    """Parse staged blobs ('.csv' names only; others get no header) and index their columns."""
-    b = staged.withColumn(
-        "_parse_content", F.when(is_csv_name(F.col("blob_name")), F.col("content")).otherwise(F.lit(b""))
-    )
+def parse_staged(staged: DataFrame, skip_tokens: Iterable[str] | None = None) -> DataFrame:
+    """Parse staged blobs ('.csv' names only; others get no header) and index their columns.
+
+    With ``skip_tokens``, blobs whose name the load excludes by those tokens are not
+    parsed either (the load decides them by name alone).
+    """
+    wanted = is_csv_name(F.col("blob_name"))
+    if skip_tokens is not None:
+        wanted = wanted & ~excluded_name(F.col("blob_name"), skip_tokens)
+    b = staged.withColumn("_parse_content", F.when(wanted, F.col("content")).otherwise(F.lit(b"")))
     return parse_files(b, "utf8", staged=True, content="_parse_content").drop("_parse_content")
 
 
@@ -74,7 +79,9 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def blob_summary(staged: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+def blob_summary(
+    staged: DataFrame, parsed: DataFrame | None = None, skip_tokens: Iterable[str] | None = None
+) -> DataFrame:
     """One row per staged blob without its records: header names, counts, first-record
     keys and the quality of its records typed to the fact schema.
 
@@ -82,7 +89,7 @@ def blob_summary(staged: DataFrame, parsed: DataFrame | None = None) -> DataFram
     records sit in the task that parsed it, so the partial aggregate leaves one row
     per blob before the shuffle, and every later join moves only these rows.
     """
-    p = first_record_keys(parse_staged(staged) if parsed is None else parsed)
+    p = first_record_keys(parse_staged(staged, skip_tokens) if parsed is None else parsed)
     p = p.withColumn("has_fact_columns", _has_all(F.col("names"), FACT_COLUMNS))
     idx = index_columns()
     typed_body = F.when(F.col("has_fact_columns") & ~F.col("rejected"), F.col("body"))
@@ -121,7 +128,8 @@ def load_manifest(
     the caller already has it.
     """
     client_ids = [int(i) for i in client_ids]
-    p = blob_summary(staged, parsed)
+    tokens = tuple(tokens)
+    p = blob_summary(staged, parsed, skip_tokens=tokens)
     ledger_names = ledger.select(F.col("filename").alias("_ledger_name")).distinct()
     p = p.join(ledger_names, p.blob_name == ledger_names._ledger_name, "left")
     p = p.withColumn("csv", is_csv_name(F.col("blob_name")))

@@ -55,11 +55,12 @@ def run_load(
     batches count as loaded, and a number goes to its earliest-arriving blob.
     """
     load_id = new_run_id("load")
+    tokens = tuple(tokens)
     t = state(spark, base, zones)
     blobs = t.staged if staged is None else staged
     claimed = zones.read(spark, "claims", CLAIM_SCHEMA) if staged is not None else None
     # The blobs are parsed once for the run: the decisions and the loaded lines both use it.
-    parsed = load.parse_staged(blobs).persist()
+    parsed = load.parse_staged(blobs, skip_tokens=tokens).persist()
     manifest = load.load_manifest(blobs, t.ledger, t.facts, carrier, client_ids, tokens,
                                   arrival_order=arrival_order, claimed=claimed, parsed=parsed)
     decisions = reliable_checkpoint(manifest.select(*DECISION_COLUMNS))
