@@ -182,3 +182,122 @@ def test_staged_count_mismatches(spark, case):
         if no in counts and counts[no] != len(p["records"]):
             expected.append((b["blob_name"], no, len(p["records"]), counts[no]))
     assert spark_rows(Q.staged_count_mismatches(spark, folder)) == normalized_rows(expected)
+
+
+def test_header_variants(spark, case):
+    folder, t = case
+    counts = {}
+    for f in model.current_files(t["landing_files"]).values():
+        if not f["content"]:
+            continue
+        parsed = model.parse_csv(f["content"], "latin1")
+        header = tuple(parsed[0]) if parsed else ("",)
+        counts[header] = counts.get(header, 0) + 1
+    expected = []
+    for header, n in counts.items():
+        norm = [model.norm(h) for h in header]
+        present = [c for c in dict.fromkeys(norm) if c in model.SOURCE]
+        expected.append((header, n, norm, [c for c in model.SOURCE if c not in norm],
+                         [c for c in norm if c not in model.SOURCE],
+                         present != [c for c in model.SOURCE if c in norm]))
+    assert spark_rows(Q.header_variants(spark, folder)) == normalized_rows(expected)
+
+
+def test_dedup_by_content(spark, case):
+    folder, t = case
+    ledger = {}
+    for m in sorted(t["control_master"], key=lambda m: m["controlno"]):
+        if m["filehash"] is not None:
+            ledger.setdefault((m["clientid"], m["filehash"]), m["filename"])
+    new = [d for d in model.classify_ingest(t).values() if d["outcome"] in ("registered", "restaged")]
+    new.sort(key=lambda d: (d["client"]["client_order"], d["file"]["file_name"].encode("utf-8")))
+    seen, expected = {}, []
+    for d in new:
+        key = (d["client"]["clientid"], d["filehash"])
+        name = d["file"]["file_name"]
+        if key in ledger:
+            expected.append((key[0], name, key[1], "ledger", ledger[key]))
+        elif key in seen:
+            expected.append((key[0], name, key[1], "batch", seen[key]))
+        seen.setdefault(key, name)
+    assert spark_rows(Q.dedup_by_content(spark, folder)) == normalized_rows(expected)
+
+
+def test_client_ingest_summary(spark, case):
+    folder, t = case
+    clients = {c["client_name"]: c["clientid"] for c in t["carrier_clients"]}
+    groups = {}
+    for d in model.classify_ingest(t).values():
+        f = d["file"]
+        key = (f["client_folder"], clients.get(f["client_folder"]), d["outcome"])
+        files, size = groups.get(key, (0, 0))
+        groups[key] = (files + 1, size + f["length"])
+    expected = [(k[0], k[1], k[2], v[0], v[1]) for k, v in groups.items()]
+    assert spark_rows(Q.client_ingest_summary(spark, folder)) == normalized_rows(expected)
+
+
+def test_stamp_lineage_and_assign_carrier(spark, case):
+    folder, t = case
+    lineage, carriers = [], []
+    for d in model.classify_ingest(t).values():
+        if d["outcome"] in ("registered", "restaged"):
+            names = [model.norm(h) for h in d["header"]]
+            for i, r in enumerate(d["records"], start=1):
+                lineage.append((d["controlno"], d["client"]["clientid"], d["path"], i,
+                                *[model.field(r, names, c) for c in model.SOURCE]))
+    clients = {c["client_name"] for c in t["carrier_clients"]}
+    for path, f in model.current_files(t["landing_files"]).items():
+        if f["client_folder"] not in clients or f["file_name"].startswith("transformed"):
+            continue
+        parsed = model.parse_csv(f["content"], "latin1")
+        if not parsed or any(len(r) > len(parsed[0]) for r in parsed[1]):
+            continue
+        names = [model.norm(h) for h in parsed[0]]
+        for i, r in enumerate(parsed[1], start=1):
+            carriers.append((path, i, "FDX", model.field(r, names, "carrier")))
+    assert spark_rows(Q.stamp_lineage(spark, folder)) == normalized_rows(lineage)
+    assert spark_rows(Q.assign_carrier(spark, folder)) == normalized_rows(carriers)
+
+
+def test_staged_file_reports(spark, case):
+    folder, t = case
+    missing, multi, mixed, failures, headers = [], [], [], {}, []
+    for b in t["staged_blobs"]:
+        if not b["blob_name"].endswith(".csv"):
+            continue
+        p = model.parse_staged(b)
+        name = b["blob_name"]
+        if p["header"] is not None:
+            need = model.FACT + ["carrier"]
+            absent = [c for c in need if c not in p["names"]]
+            if absent:
+                missing.append((name, absent, any(c in ("controlno", "childid", "carrier") for c in absent)))
+            for i, h in enumerate(p["header"], start=1):
+                headers.append((name, i, h, h.strip().lower()))
+        if p["rejected"]:
+            continue
+        nos = sorted({model.cast_key(model.field(r, p["names"], "controlno")) for r in p["records"]} - {None})
+        if len(nos) >= 2:
+            multi.append((name, nos, len(p["records"])))
+        for r in p["records"]:
+            for c in model.MEASURES:
+                if c in p["names"]:
+                    v = model.field(r, p["names"], c)
+                    if model.clean_measure(v) is None:
+                        failures[(name, c, v)] = failures.get((name, c, v), 0) + 1
+        if "carrier" in p["names"] and "childid" in p["names"] and p["records"]:
+            def keys(r):
+                c = model.field(r, p["names"], "carrier")
+                k = model.cast_key(model.field(r, p["names"], "childid"))
+                return (c.strip().upper() if c is not None else None,
+                        k if k is not None and -(2 ** 31) <= k < 2 ** 31 else None)
+            first = keys(p["records"][0])
+            for i, r in enumerate(p["records"][1:], start=2):
+                if keys(r) != first:
+                    mixed.append((name, i, *keys(r), *first))
+    assert spark_rows(Q.missing_columns_report(spark, folder)) == normalized_rows(missing)
+    assert spark_rows(Q.multi_controlno_files(spark, folder)) == normalized_rows(multi)
+    assert spark_rows(Q.mixed_key_rows(spark, folder)) == normalized_rows(mixed)
+    assert spark_rows(Q.measure_parse_failures(spark, folder)) == normalized_rows(
+        [(*k, n) for k, n in failures.items()])
+    assert spark_rows(Q.normalize_headers(spark, folder)) == normalized_rows(headers)
