@@ -301,3 +301,46 @@ def test_staged_file_reports(spark, case):
     assert spark_rows(Q.measure_parse_failures(spark, folder)) == normalized_rows(
         [(*k, n) for k, n in failures.items()])
     assert spark_rows(Q.normalize_headers(spark, folder)) == normalized_rows(headers)
+
+
+def test_load_gates_and_header_reports(spark, case):
+    folder, t = case
+    issued = {m["controlno"] for m in t["control_master"]}
+    required, renamed, dropped, orphans, tokens = [], [], [], {}, set()
+    kept_unloaded = []
+    for b in t["staged_blobs"]:
+        name = b["blob_name"]
+        if not name.endswith(".csv"):
+            continue
+        p = model.parse_staged(b)
+        if p["header"] is not None:
+            renamed.append((name, p["names"], len(set(p["names"])) < len(p["names"])))
+            dropped.append((name, [n for n in p["names"] if n != "carrier"], "carrier" in p["names"]))
+        if all(c in p["names"] for c in ("controlno", "childid", "carrier")):
+            required.append((name,))
+        if p["rejected"]:
+            continue
+        excluded = any(x in name.lower() for x in model.EXCLUDED)
+        for r in p["records"]:
+            no = model.cast_key(model.field(r, p["names"], "controlno"))
+            if not excluded and no is not None and no not in issued:
+                orphans[(name, no)] = orphans.get((name, no), 0) + 1
+            for c in model.FACT:
+                if c not in ["controlno", "childid"] + model.MEASURES:
+                    tokens.add((c, model.field(r, p["names"], c)))
+        d = model.classify_load(t)[name]
+        if d["outcome"] in ("candidate", "duplicate_controlno", "quarantined", "loaded"):
+            kept_unloaded.append((name, d["controlno"]))
+    assert spark_rows(Q.require_columns(spark, folder)) == normalized_rows(required)
+    assert spark_rows(Q.rename_client_key(spark, folder)) == normalized_rows(renamed)
+    assert spark_rows(Q.drop_carrier(spark, folder)) == normalized_rows(dropped)
+    assert spark_rows(Q.orphan_staged_blobs(spark, folder)) == normalized_rows([(*k, n) for k, n in orphans.items()])
+    assert spark_rows(Q.null_tokens(spark, folder)) == normalized_rows(
+        [(c, v, v is None or v in model.TOKENS) for c, v in tokens])
+    assert spark_rows(Q.skip_loaded_controlnos(spark, folder)) == normalized_rows(kept_unloaded)
+    firsts = {}
+    for name, no in kept_unloaded:
+        best, n = firsts.get(no, (None, 0))
+        firsts[no] = (name if best is None or name.encode() < best.encode() else best, n + 1)
+    assert spark_rows(Q.first_file_per_controlno(spark, folder)) == normalized_rows(
+        [(no, b, n) for no, (b, n) in firsts.items()])
