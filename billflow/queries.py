@@ -25,10 +25,16 @@ from billflow.functions.values import (
     strip_non_numeric as strip_expr,
     zero_fill_to_double as zero_fill_expr,
 )
-from billflow.operators import analytics, audit, ingest, load
+from billflow.functions import naming
+from billflow.operators import analytics, audit, dedup, dispositions, ingest, load
+from billflow.operators.conform import field
+from billflow.plans import backfill, ingest_job, load_job, zones as zone_store
 from billflow.schemas import (
     DATE_COLUMNS,
+    DEFAULT_CARRIER,
+    DEFAULT_CLIENT_IDS,
     DEFAULT_RUN_TS,
+    LEDGER_COLUMNS,
     FACT_COLUMNS,
     GATE_COLUMNS,
     MEASURE_COLUMNS,
@@ -102,11 +108,9 @@ def skip_transformed_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _not_archived(t: InvoiceTables) -> DataFrame:
-    from billflow.functions.naming import raw_name
-
     cur = ingest.lookup_client(landing_src.list_landing_files(t.landing), t.clients)
     cur = cur.where(~csvscan.is_transformed_name(F.col("file_name")))
-    cur = cur.withColumn("raw_name", raw_name(F.col("client_name"), F.col("file_name")))
+    cur = cur.withColumn("raw_name", naming.raw_name(F.col("client_name"), F.col("file_name")))
     names = t.raw.select(F.col("blob_name").alias("raw_name"))
     return cur.join(names, "raw_name", "left_anti")
 
@@ -128,12 +132,10 @@ def skip_registered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each raw name a run would archive: whether it already exists, and so whether it is written."""
-    from billflow.functions.naming import raw_name
-
     t = _tables(spark, tables_dir)
     cur = ingest.lookup_client(landing_src.list_landing_files(t.landing), t.clients)
     cand = cur.where(~csvscan.is_transformed_name(F.col("file_name"))).select(
-        raw_name(F.col("client_name"), F.col("file_name")).alias("raw_name")
+        naming.raw_name(F.col("client_name"), F.col("file_name")).alias("raw_name")
     ).distinct()
     flagged = ingest.flag_archived(cand, t.raw)
     return flagged.select("raw_name", F.col("archived").alias("already_exists"), (~F.col("archived")).alias("written"))
@@ -163,10 +165,8 @@ def assign_controlnos(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_sha256(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SHA-256 of each current landing file."""
-    from billflow.functions.naming import file_sha256 as sha
-
     cur = landing_src.current_versions(_tables(spark, tables_dir).landing)
-    return cur.select("path", sha(F.col("content")).alias("filehash"))
+    return cur.select("path", naming.file_sha256(F.col("content")).alias("filehash"))
 
 
 def eastern_load_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,33 +179,23 @@ def eastern_load_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staged_name(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Name of the staged copy of each registered current file."""
-    from billflow.functions.naming import staged_name as name
-
     t = _tables(spark, tables_dir)
     cur = ingest.lookup_client(landing_src.list_landing_files(t.landing), t.clients)
-    return cur.select("path", name(F.col("client_name"), F.col("file_name"), run_ts).alias("staged_name"))
+    return cur.select("path", naming.staged_name(F.col("client_name"), F.col("file_name"), run_ts).alias("staged_name"))
 
 
 def raw_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name of the raw archive copy of each registered current file."""
-    from billflow.functions.naming import raw_name as name
-
     t = _tables(spark, tables_dir)
     cur = ingest.lookup_client(landing_src.list_landing_files(t.landing), t.clients)
-    return cur.select("path", name(F.col("client_name"), F.col("file_name")).alias("raw_name"))
+    return cur.select("path", naming.raw_name(F.col("client_name"), F.col("file_name")).alias("raw_name"))
 
 
 def build_ledger_rows(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Ledger rows the next ingest run would insert, without writing them."""
     t, c = _classified(spark, tables_dir, run_ts)
     d = ingest.ingest_decisions(c, t.ledger, run_ts)
-    return d.where(F.col("action") == "registered").select(*ingest_ledger_columns())
-
-
-def ingest_ledger_columns() -> list[str]:
-    from billflow.schemas import LEDGER_COLUMNS
-
-    return LEDGER_COLUMNS
+    return d.where(F.col("action") == "registered").select(*LEDGER_COLUMNS)
 
 
 def stamp_lineage(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
@@ -226,10 +216,8 @@ def assign_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_by_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New files whose bytes their client already delivered (in the ledger or earlier in the batch)."""
-    from billflow.operators.dedup import dedup_by_content as dedup
-
     t, c = _classified(spark, tables_dir)
-    return dedup(c, t.ledger)
+    return dedup.dedup_by_content(c, t.ledger)
 
 
 def hash_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,8 +281,6 @@ def gate_carrier_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = p.where(
         (F.size(F.array_except(need, F.col("names"))) == 0) & ~F.col("rejected") & (F.col("records") > 0)
     )
-    from billflow.schemas import DEFAULT_CARRIER, DEFAULT_CLIENT_IDS
-
     p = p.where((F.col("first_carrier") == DEFAULT_CARRIER) & F.col("first_childid").isin(*DEFAULT_CLIENT_IDS))
     return p.select(
         "blob_name", F.col("first_controlno").alias("controlno"), F.col("first_childid").alias("childid"),
@@ -362,8 +348,6 @@ def clean_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _staged_csv_parsed(_tables(spark, tables_dir)).where(~F.col("rejected"))
     idx = load.index_columns()
     e = p.select("blob_name", *[idx[c] for c in MEASURE_COLUMNS], F.posexplode("body").alias("_pos", "_rec"))
-    from billflow.operators.conform import field
-
     return e.select(
         "blob_name", (F.col("_pos") + 1).cast("bigint").alias("record_no"),
         *[F.when(idx[c] > 0, clean_measure(field(F.col("_rec"), idx[c]))).alias(c) for c in MEASURE_COLUMNS],
@@ -444,8 +428,6 @@ def measure_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure values that cannot be cleaned to a number, per blob and column."""
     p = _staged_csv_parsed(_tables(spark, tables_dir)).where(~F.col("rejected"))
     idx = load.index_columns()
-    from billflow.operators.conform import field
-
     e = p.select("blob_name", *[idx[c] for c in MEASURE_COLUMNS], F.explode("body").alias("_rec"))
     vals = F.array(*[
         F.struct(F.lit(c).alias("column_name"), field(F.col("_rec"), idx[c]).alias("raw_value"),
@@ -460,8 +442,6 @@ def measure_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def multi_controlno_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged blobs whose records carry two or more control numbers."""
     p = _staged_csv_parsed(_tables(spark, tables_dir)).where(~F.col("rejected"))
-    from billflow.operators.conform import field
-
     i = F.col("_i_controlno")
     nos = F.array_sort(F.array_distinct(F.filter(
         F.transform("body", lambda r: cast_key(field(r, i))), lambda x: x.isNotNull()
@@ -499,19 +479,15 @@ def orphan_staged_blobs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_dispositions(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Outcome of the ingest rules per current landing file and of the load rules per staged blob."""
-    from billflow.operators.dispositions import file_dispositions as dispositions
-
     t, c = _classified(spark, tables_dir, run_ts)
     m = load.load_manifest(t.staged, t.ledger, t.facts)
-    return dispositions(c, ingest.ingest_decisions(c, t.ledger, run_ts), m)
+    return dispositions.file_dispositions(c, ingest.ingest_decisions(c, t.ledger, run_ts), m)
 
 
 def client_ingest_summary(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Per landing folder and ingest outcome: files and bytes."""
-    from billflow.operators.dispositions import client_ingest_summary as summary
-
     t, c = _classified(spark, tables_dir, run_ts)
-    return summary(c)
+    return dispositions.client_ingest_summary(c)
 
 
 def reconcile_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -614,57 +590,44 @@ def approx_charge_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # folder under the session's warehouse directory, and returns what it wrote.
 
 def _job_zones(spark: SparkSession, name: str):
-    from billflow.plans.zones import fresh_zones
-
-    return fresh_zones(spark, name)
+    return zone_store.fresh_zones(spark, name)
 
 
 def ingest_files(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Batch ingest: ledger rows, staged copies and raw archive of new landing files."""
-    from billflow.plans.ingest_job import DECISION_COLUMNS, run_ingest
-
-    run = run_ingest(spark, _tables(spark, tables_dir), _job_zones(spark, "ingest"), run_ts)
-    return run.decisions.select(*DECISION_COLUMNS)
+    run = ingest_job.run_ingest(spark, _tables(spark, tables_dir), _job_zones(spark, "ingest"), run_ts)
+    return run.decisions.select(*ingest_job.DECISION_COLUMNS)
 
 
 def write_staged_csv(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """The staged CSV files an ingest run writes, read back from the staged zone."""
-    from billflow.plans.ingest_job import run_ingest, written_staged
-
     zones = _job_zones(spark, "ingest")
-    run = run_ingest(spark, _tables(spark, tables_dir), zones, run_ts)
-    return written_staged(spark, zones, run.run_id).select(
+    run = ingest_job.run_ingest(spark, _tables(spark, tables_dir), zones, run_ts)
+    return ingest_job.written_staged(spark, zones, run.run_id).select(
         F.col("blob_name").alias("staged_name"), "controlno", "clientid", "columns", "records"
     )
 
 
 def archive_raw(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """The raw archive entries an ingest run writes, read back from the raw zone."""
-    from billflow.plans.ingest_job import run_ingest, written_raw
-
     zones = _job_zones(spark, "ingest")
-    run = run_ingest(spark, _tables(spark, tables_dir), zones, run_ts)
-    return written_raw(spark, zones, run.run_id).select(
+    run = ingest_job.run_ingest(spark, _tables(spark, tables_dir), zones, run_ts)
+    return ingest_job.written_raw(spark, zones, run.run_id).select(
         F.col("blob_name").alias("raw_name"), "clientid", "file_name", "length", "filehash"
     )
 
 
 def append_ledger(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """The ledger after an ingest run: the existing rows plus the run's registrations."""
-    from billflow.plans.ingest_job import run_ingest
-    from billflow.plans.zones import state
-
     base = _tables(spark, tables_dir)
     zones = _job_zones(spark, "ingest")
-    run_ingest(spark, base, zones, run_ts)
-    return state(spark, base, zones).ledger
+    ingest_job.run_ingest(spark, base, zones, run_ts)
+    return zone_store.state(spark, base, zones).ledger
 
 
 def resume_ingest(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Restage and archive files already in the ledger but never archived, keeping their numbers."""
-    from billflow.plans.ingest_job import run_ingest
-
-    run = run_ingest(spark, _tables(spark, tables_dir), _job_zones(spark, "resume"), run_ts, register_new=False)
+    run = ingest_job.run_ingest(spark, _tables(spark, tables_dir), _job_zones(spark, "resume"), run_ts, register_new=False)
     return run.decisions.select(
         "clientid", "filename", "controlno", "staged_name", "raw_name",
         "ledger_hash", F.col("filehash").alias("current_hash"),
@@ -673,42 +636,30 @@ def resume_ingest(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -
 
 def backfill_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger rows a daily ingest replayed over the listing history would add."""
-    from billflow.plans.backfill import plan_backfill
-
-    return plan_backfill(_tables(spark, tables_dir))
+    return backfill.plan_backfill(_tables(spark, tables_dir))
 
 
 def load_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch load: the fact rows appended from the staged container."""
-    from billflow.plans.load_job import run_load
-
-    return run_load(spark, _tables(spark, tables_dir), _job_zones(spark, "load")).rows
+    return load_job.run_load(spark, _tables(spark, tables_dir), _job_zones(spark, "load")).rows
 
 
 def append_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table after a load: existing rows plus the load's rows."""
-    from billflow.plans.load_job import run_load
-    from billflow.plans.zones import state
-
     base = _tables(spark, tables_dir)
     zones = _job_zones(spark, "load")
-    run_load(spark, base, zones)
-    return state(spark, base, zones).facts
+    load_job.run_load(spark, base, zones)
+    return zone_store.state(spark, base, zones).facts
 
 
 def ingest_and_load(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Ingest new landing files, then load the staged zone including the files just staged."""
-    from billflow.plans.ingest_job import run_ingest
-    from billflow.plans.load_job import run_load
-
     base = _tables(spark, tables_dir)
     zones = _job_zones(spark, "ingest-load")
-    run_ingest(spark, base, zones, run_ts)
-    return run_load(spark, base, zones).rows
+    ingest_job.run_ingest(spark, base, zones, run_ts)
+    return load_job.run_load(spark, base, zones).rows
 
 
 def repair_partial_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the lines of partly loaded control numbers with their staged file's lines."""
-    from billflow.plans.load_job import run_repair
-
-    return run_repair(spark, _tables(spark, tables_dir), _job_zones(spark, "repair")).rows
+    return load_job.run_repair(spark, _tables(spark, tables_dir), _job_zones(spark, "repair")).rows
