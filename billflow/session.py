@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +37,17 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written_table(df: DataFrame) -> DataFrame:
+    """The same rows, written as Parquet under the shared checkpoint folder and read again.
+
+    Unlike a checkpoint it is computed once, and its size is known, so later joins
+    choose their side to broadcast by it. The order of rows and partitions may change.
+    """
+    path = os.path.join(checkpoint_dir(df.sparkSession), f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(
     app: str = "billflow", cores: int = 8, shuffle_partitions: int = 8, checkpoint: str | None = None
 ) -> SparkSession:
