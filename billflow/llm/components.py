@@ -5,12 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billflow.session import reliable_checkpoint
-
-
-def nearer(links: DataFrame) -> DataFrame:
-    """Each vertex's smallest neighbour, itself included; written, so that a join can split a hub's rows."""
-    return reliable_checkpoint(links.groupBy("a").agg(F.min("b").alias("least")))
+from billflow.session import written_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,23 +14,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     links: columns ``a`` and ``b``. Each round ties the larger neighbours of every vertex
     to its smallest neighbour, then the smaller ones, until every component is a star around
     its smallest id. Rounds grow with the logarithm of the longest path. No vertex's
-    neighbours are gathered in one row, and nothing but a count and a sum reaches the driver.
+    neighbours are gathered in one row, and only whether a round was the last reaches the driver.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    links = reliable_checkpoint(links)
-    seen = None
-    while True:
+    links = written_table(links)
+    while not stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = nearer(both)
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
-        larger = larger.where("a > b").distinct()
-        least = nearer(larger)
-        smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a > b")
-        links = reliable_checkpoint(smaller.unionByName(least.select("a", F.col("least").alias("b"))).distinct())
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
-            break
-        seen = now
+        larger = both.where("b > a").join(least(both), "a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
+        larger = written_table(larger.where("a > b").distinct())
+        smaller = larger.join(least(larger), "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a > b")
+        links = written_table(smaller.unionByName(least(larger).select("a", F.col("least").alias("b"))).distinct())
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     )
+
+
+def least(links: DataFrame) -> DataFrame:
+    """Each vertex's smallest neighbour on the ``b`` side."""
+    return links.groupBy("a").agg(F.min("b").alias("least"))
+
+
+def stars(links: DataFrame) -> bool:
+    """Whether every vertex has one link to a smaller one, or only links to larger ones."""
+    ends = links.select("a", F.lit(1).alias("down"), F.lit(0).alias("up")).unionByName(
+        links.select(F.col("b").alias("a"), F.lit(0).alias("down"), F.lit(1).alias("up"))
+    )
+    sums = ends.groupBy("a").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return sums.where("down > 1 or down = 1 and up = 1").isEmpty()

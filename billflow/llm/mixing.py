@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billflow.session import reliable_checkpoint
+from billflow.session import written_table
 
 #: Blocks of a source; one block is the smallest part of a pass.
 BLOCKS = 256
@@ -94,12 +94,12 @@ def mix_sources(
     name = F.coalesce(F.concat(F.lit("s"), F.col(source_col).cast("string")), F.lit(""))
     block = F.pmod(F.xxhash64(F.col(key_col), F.lit(1)), F.lit(BLOCKS))
     dealt = df.withColumns({"__source": name, "mix_block": block})
-    blocks = reliable_checkpoint(
+    blocks = written_table(
         dealt.select("__source", "mix_block", tokens.alias("tokens")).groupBy("__source", "mix_block").agg(F.sum("tokens").alias("tokens"))
     )
     totals = blocks.groupBy("__source").agg(F.sum("tokens").alias("tokens"))
     everything = max(1, totals.agg(F.sum("tokens")).first()[0] or 0)
-    sources = reliable_checkpoint(totals.withColumn("share", F.col("tokens") / everything))
+    sources = written_table(totals.withColumn("share", F.col("tokens") / everything))
     mixture = fit_exponent(sources, evenness, max_passes)
     most = sources.agg(F.max("share")).first()[0] or 1.0
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 from billflow.llm.components import connected_components
 from billflow.llm.quality import text_key
 from billflow.llm.textbatch import map_texts
-from billflow.session import reliable_checkpoint
+from billflow.session import written_table
 
 BANDS, ROWS = 21, 6
 SAMPLES = BANDS * ROWS
@@ -162,10 +162,10 @@ def groups(sets: DataFrame, percent: int) -> DataFrame:
     found = None
     while True:
         firsts = left.groupBy("bucket").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1").drop("size")
-        members = reliable_checkpoint(left.join(firsts, "bucket").where("id != first"))
+        members = left.join(firsts, "bucket").where("id != first")
         pairs = members.select("id", "first").distinct()
         pairs = pairs.join(sketches, "id").join(sketches.select(F.col("id").alias("first"), F.col("bits").alias("other")), "first")
-        pairs = reliable_checkpoint(pairs.select("id", "first", similarity(F.col("bits"), F.col("other")).alias("similarity")))
+        pairs = written_table(pairs.select("id", "first", similarity(F.col("bits"), F.col("other")).alias("similarity")))
         grouped = pairs.where(F.col("similarity") >= percent / 100 - NEAR - MARGIN).select(F.col("id").alias("a"), F.col("first").alias("b"))
         found = grouped if found is None else found.unionByName(grouped)
         far = pairs.where(F.col("similarity") < 1 - NEAR + MARGIN / 2).select("id", "first")
@@ -192,22 +192,22 @@ def near_duplicate_groups(
     ])
     keyed = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), text_key(text_col).alias("key"))
     signed = map_texts(keyed, "text", ["id", "key"], schema, lambda: lambda texts: list(map(list, zip(*(signature(t, words) for t in texts)))))
-    signed = reliable_checkpoint(signed)
+    signed = written_table(signed)
 
     # a sketch as 64-bit numbers, which the engine can compare without Python
     words64 = [F.conv(F.hex(F.substring("sketch", 8 * i + 1, 8)), 16, -10).cast("long") for i in range(SKETCH_BITS // 64)]
     one = signed.where("digest is not null and id is not null").groupBy("digest").agg(
         F.min(F.struct("id", "key")).alias("least"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
     )
-    one = reliable_checkpoint(one.select("digest", "least.id", "least.key", "bands", "sketch", F.array(*words64).alias("bits")))
+    one = written_table(one.select("digest", "least.id", "least.key", "bands", "sketch", F.array(*words64).alias("bits")))
     near = groups(one.select("id", "bands", "bits"), percent).withColumnRenamed("component", "first")
 
     members = one.select("id", "key", "sketch").join(near, "id")
     texts = keyed.join(members, ["id", "key"]).dropDuplicates(["id", "key"])
-    texts = reliable_checkpoint(texts.select("id", "first", "sketch", "text"))
+    texts = written_table(texts.select("id", "first", "sketch", "text"))
     firsts = texts.where("id = first").select("first", F.col("text").alias("first_text"))
     kind = one.schema["id"].dataType.simpleString()
-    tried = reliable_checkpoint(
+    tried = written_table(
         texts.where("id != first").join(firsts, "first").select("id", "first", "text", "first_text")
         .mapInArrow(lambda batches: with_first(batches, words, percent), f"id {kind}, first {kind}, linked boolean")
     )
@@ -241,7 +241,7 @@ def drop_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str =
     gone = found.where("not kept").select(F.col(id_col).alias("__gone")).distinct()
     again = found.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.count("*").alias("n"), F.min("key").alias("key")).where("n > 1")
     rest = df.join(gone, F.col(id_col) == F.col("__gone"), "left_anti")
-    again = reliable_checkpoint(again.select(F.col(id_col).alias("__again"), F.col("key").alias("__first")))
+    again = written_table(again.select(F.col(id_col).alias("__again"), F.col("key").alias("__first")))
     if again.isEmpty():
         return rest
     repeated = rest.join(again, F.col(id_col) == F.col("__again"))

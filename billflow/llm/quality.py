@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from billflow.llm.textbatch import map_texts
-from billflow.session import reliable_checkpoint
+from billflow.session import written_table
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
@@ -107,7 +107,7 @@ def judge_documents(
     runs. It is depleted if removing frequent lines leaves less than half of its words. Null texts count as empty; a null host is a host of its own.
     """
     rows = df.withColumns({"__host": F.coalesce(F.col(host_col).cast("string"), F.lit("")), "__key": text_key(text_col)})
-    rows = reliable_checkpoint(measure_documents(rows, text_col, (*keep, "__host", "__key")))
+    rows = written_table(measure_documents(rows, text_col, (*keep, "__host", "__key")))
     texts = rows.groupBy("__host", "__key").agg(F.first("lines").alias("lines"))
     lines = texts.select("__host", "__key", F.inline("lines"))
     frequent = (

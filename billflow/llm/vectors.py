@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billflow.llm.components import connected_components
-from billflow.session import reliable_checkpoint
+from billflow.session import written_table
 
 #: Vectors of a bucket that one tile takes from each side.
 BLOCK = 1024
@@ -120,7 +120,7 @@ def link_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embed
     rows = df.select(
         F.col(id_col).alias("__id"), F.col(vector_col).alias("vector"), (F.coalesce(fine, F.lit(False)) & F.col(id_col).isNotNull()).alias("fine")
     ).withColumn("key", F.when(F.col("fine"), F.struct(F.xxhash64("vector").alias("a"), F.xxhash64(F.lit(1), "vector").alias("b"))))
-    distinct = reliable_checkpoint(
+    distinct = written_table(
         rows.where("fine").groupBy("key").agg(F.min("__id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     )
     planes, tables = tables_for(distinct.count(), threshold)
@@ -150,7 +150,7 @@ def link_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embed
     found = tiles.groupBy("table", "one", "other", "code", "length").applyInArrow(
         tile_links(threshold, planes, tables), f"id {id_kind}, links bigint, parent {id_kind}"
     )
-    found = reliable_checkpoint(found.groupBy("id", "parent").agg(F.sum("links").alias("links")))
+    found = written_table(found.groupBy("id", "parent").agg(F.sum("links").alias("links")))
     shared = rows.where("fine").select("key", F.col("__id").alias("a")).join(distinct.select("key", F.col("id").alias("b")), "key")
     components = connected_components(
         found.select(F.col("id").alias("a"), F.col("parent").alias("b")).unionByName(shared.select("a", "b"))
