@@ -4,8 +4,8 @@
    sample flips one bit. The bits in which two sketches differ tell how many samples do,
    most precisely where the texts are most alike. Equal sets are one text from here on.
 2. Bands of samples form buckets. A bucket's texts are compared with its smallest id by
-   sketch. Texts too far from it stay for another round with a new smallest id, so groups
-   hold whatever may be linked, and nothing is compared in pairs.
+   sketch and grouped with it; those far from it are grouped among themselves. So groups
+   hold whatever may be linked, and no pairs are formed.
 3. Within a group, links are confirmed on full shingle sets: first with the group's
    smallest id, then the texts without such a link with all the others, tile by tile.
 """
@@ -29,9 +29,8 @@ from billflow.session import written_table
 BANDS, ROWS = 21, 6
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 1024
-#: Texts nearer to a bucket's smallest id than this need no other round; a link's distance
-#: further away, they are still grouped with it.
-NEAR = 0.3
+#: Texts less similar than this to their bucket's smallest id are also grouped among themselves.
+FAR = 0.5
 #: What a sketch's estimate may be off by, in similarity.
 MARGIN = 0.15
 #: Texts that a tile takes from each side.
@@ -155,23 +154,27 @@ def similarity(a: Column, b: Column) -> Column:
     return 1 + SKETCH_BITS / (4 * SAMPLES) * F.log1p(-F.least(2 * differing / SKETCH_BITS, F.lit(0.999)))
 
 
+def with_smallest(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Each text with the smallest id of each of its buckets, if that is another text: bucket, id, first, similarity."""
+    firsts = members.groupBy("bucket").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1").drop("size")
+    found = members.join(firsts, "bucket").where("id != first").join(sketches, "id")
+    found = found.join(sketches.select(F.col("id").alias("first"), F.col("bits").alias("other")), "first")
+    return written_table(found.select("bucket", "id", "first", similarity(F.col("bits"), F.col("other")).alias("similarity")))
+
+
 def groups(sets: DataFrame, percent: int) -> DataFrame:
     """``id`` and ``component`` of every set that may be linked with another: a group holds all its links."""
     sketches = sets.select("id", "bits")
-    left = sets.select("id", F.explode("bands").alias("bucket"))
-    found = None
-    while True:
-        firsts = left.groupBy("bucket").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1").drop("size")
-        members = left.join(firsts, "bucket").where("id != first")
-        pairs = members.select("id", "first").distinct()
-        pairs = pairs.join(sketches, "id").join(sketches.select(F.col("id").alias("first"), F.col("bits").alias("other")), "first")
-        pairs = written_table(pairs.select("id", "first", similarity(F.col("bits"), F.col("other")).alias("similarity")))
-        grouped = pairs.where(F.col("similarity") >= percent / 100 - NEAR - MARGIN).select(F.col("id").alias("a"), F.col("first").alias("b"))
-        found = grouped if found is None else found.unionByName(grouped)
-        far = pairs.where(F.col("similarity") < 1 - NEAR + MARGIN / 2).select("id", "first")
-        left = members.join(far, ["id", "first"]).select("id", "bucket")
-        if far.isEmpty():
-            return connected_components(found)
+    near = with_smallest(sets.select("id", F.explode("bands").alias("bucket")), sketches)
+    # two linked texts are at most a link's distance apart: if one is far from the smallest
+    # id, the other is grouped with that id or far from it, too, and meets the first below
+    grouped = near.where(F.col("similarity") >= FAR - (1 - percent / 100) - MARGIN)
+    far = near.where(F.col("similarity") < FAR).select("bucket", "id")
+    again = far.groupBy("bucket").agg(F.min("id").alias("first"))
+    left = far.join(again, "bucket").where("id != first")
+    return connected_components(
+        grouped.select(F.col("id").alias("a"), F.col("first").alias("b")).unionByName(left.select(F.col("id").alias("a"), F.col("first").alias("b")))
+    )
 
 
 def near_duplicate_groups(
