@@ -14,14 +14,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One record: runs of unquoted text and quoted sections, up to an unquoted line break.
+# One record: its fields up to an unquoted line break. A quote opens a quoted section only
+# at the start of a field; elsewhere (an inch mark, say) it is ordinary text.
 # Possessive quantifiers keep the Java matcher iterative, so long fields cannot
 # overflow its stack.
-RECORD_PATTERN = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+"?)++'
+RECORD_PATTERN = r'(?:(?<![^,\r\n])"(?:[^"]++|"")*+"?|[^,\r\n]++|,)++'
 
 # One field, matched after a leading comma (the record is prefixed with one), so a
 # match is never empty and empty fields are kept.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"?|[^,]*+)'
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
+
+# A field that starts with a quote: the quoted section and the text after it.
+QUOTED_PATTERN = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
 
 # Leading and trailing Unicode white space (tabs and no-break spaces included).
 UNICODE_TRIM_PATTERN = r"(?U)^\s+|\s+$"
@@ -51,11 +55,10 @@ def decode_utf8(content: Column) -> Column:
 
 
 def unquote(f: Column) -> Column:
-    """Remove CSV quoting: outer quotes go and doubled quotes stand for one."""
-    body = F.when(
-        (F.length(f) >= 2) & f.endswith('"'), f.substr(F.lit(2), F.length(f) - 2)
-    ).otherwise(f.substr(F.lit(2), F.length(f)))
-    return F.when(f.startswith('"'), F.replace(body, F.lit('""'), F.lit('"'))).otherwise(f)
+    """Remove CSV quoting: the quotes around the quoted section go, and doubled quotes in it
+    stand for one. Text after the section is kept as it is."""
+    inside = F.replace(F.regexp_extract(f, QUOTED_PATTERN, 1), F.lit('""'), F.lit('"'))
+    return F.when(f.startswith('"'), F.concat(inside, F.regexp_extract(f, QUOTED_PATTERN, 2))).otherwise(f)
 
 
 def split_fields(record: Column) -> Column:

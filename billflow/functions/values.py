@@ -74,8 +74,12 @@ def clean_measure(col: Column) -> Column:
     return round_measure(value)
 
 
-def _integral(dec: Column, kind: str) -> Column:
-    return F.when(dec == F.floor(dec), dec.try_cast(kind))
+def _integral(literal: Column, kind: str) -> Column:
+    """The literal as an integer type; NULL unless it is whole, however small its fraction."""
+    dec = F.when(literal != "", literal.try_cast("decimal(38,18)"))
+    double = literal.try_cast("double")
+    whole = F.when(literal.rlike("[eE]"), double == F.floor(double)).otherwise(~literal.rlike(r"\.[0-9]*[1-9]"))
+    return F.when(whole & (dec == F.floor(dec)), dec.try_cast(kind))
 
 
 def cast_key(col: Column) -> Column:
@@ -84,13 +88,13 @@ def cast_key(col: Column) -> Column:
     NULL when the text is missing, not a number, not integral or outside 64 bits.
     """
     literal = numeric_literal(col)
-    return _integral(F.when(literal != "", literal.try_cast("decimal(38,18)")), "bigint")
+    return _integral(literal, "bigint")
 
 
 def cast_int_text(col: Column) -> Column:
     """Integer value of an integral plain decimal text (pieces); NULL if missing or invalid."""
     literal = F.regexp_extract(col, PLAIN_DECIMAL, 1)
-    return _integral(F.when(literal != "", literal.try_cast("decimal(38,18)")), "int")
+    return _integral(literal, "int")
 
 
 def normalize_carrier(col: Column) -> Column:

@@ -15,7 +15,7 @@ from billflow.functions.text import RECORD_PATTERN, decode_latin1, normalize_nam
 from billflow.schemas import FACT_COLUMNS, SOURCE_COLUMNS
 from billflow.sources.landing import current_versions
 
-MONEY = "decimal(18,4)"
+MONEY = "decimal(28,4)"
 
 
 def ledger_by_controlno(ledger: DataFrame) -> DataFrame:
@@ -241,18 +241,10 @@ def double_loaded_lines(facts: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("controlno")).alias("nos")
     ).where(F.size("nos") >= 2)
     by_set = sets.groupBy("nos").agg(F.count(F.lit(1)).alias("_lines"))
-    pairs = by_set.select(
-        F.explode(
-            F.flatten(F.transform(
-                "nos",
-                lambda a, i: F.transform(
-                    F.slice("nos", i + 2, F.size("nos")), lambda b: F.struct(a.alias("a"), b.alias("b"))
-                ),
-            ))
-        ).alias("p"),
-        "_lines",
-    )
-    shared = pairs.groupBy(F.col("p.a").alias("controlno_a"), F.col("p.b").alias("controlno_b")).agg(
+    # one row per first member, then one per pair: no row ever holds all pairs of a set
+    firsts = by_set.select("nos", "_lines", F.posexplode("nos").alias("_i", "a"))
+    pairs = firsts.select("a", "_lines", F.explode(F.slice("nos", F.col("_i") + 2, F.size("nos"))).alias("b"))
+    shared = pairs.groupBy(F.col("a").alias("controlno_a"), F.col("b").alias("controlno_b")).agg(
         F.sum("_lines").alias("shared_lines")
     )
     counts = facts.where(F.col("controlno").isNotNull()).groupBy("controlno").agg(F.count(F.lit(1)).alias("n"))

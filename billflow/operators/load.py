@@ -47,6 +47,8 @@ def parse_staged(staged: DataFrame, skip_tokens: Iterable[str] | None = None) ->
     if skip_tokens is not None:
         wanted = wanted & ~excluded_name(F.col("blob_name"), skip_tokens)
     b = staged.withColumn("_parse_content", F.when(wanted, F.col("content")).otherwise(F.lit(b"")))
+    # parsing costs far more than moving the bytes, and large blobs can share a row group
+    b = b.repartition("blob_name")
     return parse_files(b, "utf8", staged=True, content="_parse_content").drop("_parse_content")
 
 
@@ -167,7 +169,8 @@ def with_load_outcome(
     p: DataFrame, require_unloaded: bool, one_per_number: bool, arrival_order: bool = False
 ) -> DataFrame:
     """Add ``is_first`` (the candidate of its number that may load), outcome, detail, controlno."""
-    candidate = F.col("passes_gate")
+    # a blob without a number competes for none
+    candidate = F.col("passes_gate") & F.col("first_controlno").isNotNull()
     if require_unloaded:
         candidate = candidate & ~F.col("already_loaded")
     # Candidates compete per control number; every other blob is its own group, so
@@ -194,7 +197,7 @@ def with_load_outcome(
     if require_unloaded:
         outcome = outcome.when(F.col("already_loaded"), "already_loaded")
     if one_per_number:
-        outcome = outcome.when(~F.col("is_first"), "duplicate_controlno")
+        outcome = outcome.when(F.col("first_controlno").isNotNull() & ~F.col("is_first"), "duplicate_controlno")
     outcome = outcome.when(F.col("quarantine_reason").isNotNull(), "quarantined").otherwise("loaded")
     p = p.withColumn("outcome", outcome)
     detail = (

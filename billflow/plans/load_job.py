@@ -34,6 +34,7 @@ CLAIM_SCHEMA = T.StructType([
     T.StructField("controlno", T.LongType(), True),
     T.StructField("blob_name", T.StringType(), True),
     T.StructField("run_id", T.StringType(), True),
+    T.StructField("batch", T.StringType(), True),
 ])
 
 
@@ -47,18 +48,21 @@ class LoadRun:
 def run_load(
     spark: SparkSession, base: InvoiceTables, zones: Zones, carrier: str = DEFAULT_CARRIER,
     client_ids: Iterable[int] = DEFAULT_CLIENT_IDS, tokens: Iterable[str] = DEFAULT_EXCLUDED_TOKENS,
-    staged: DataFrame | None = None, arrival_order: bool = False,
+    staged: DataFrame | None = None, arrival_order: bool = False, batch: str | None = None,
 ) -> LoadRun:
     """Load the staged zone (or the given staged blobs) into the fact table.
 
     With given blobs (a streaming batch), control numbers claimed by blobs of earlier
-    batches count as loaded, and a number goes to its earliest-arriving blob.
+    batches count as loaded, and a number goes to its earliest-arriving blob. ``batch`` names
+    the streaming batch: its own claims, left by an attempt that stopped, don't count.
     """
     load_id = new_run_id("load")
     tokens = tuple(tokens)
     t = state(spark, base, zones)
     blobs = t.staged if staged is None else staged
-    claimed = zones.read(spark, "claims", CLAIM_SCHEMA) if staged is not None else None
+    claimed = None
+    if staged is not None:
+        claimed = zones.read(spark, "claims", CLAIM_SCHEMA).where(~F.col("batch").eqNullSafe(F.lit(batch)) | F.col("batch").isNull())
     # The blobs are parsed once for the run: the decisions and the loaded lines both use it.
     parsed = load.parse_staged(blobs, skip_tokens=tokens).persist()
     manifest = load.load_manifest(blobs, t.ledger, t.facts, carrier, client_ids, tokens,
@@ -66,7 +70,7 @@ def run_load(
     decisions = reliable_checkpoint(manifest.select(*DECISION_COLUMNS))
     zones.append(
         decisions.where(F.col("outcome").isin("loaded", "quarantined")).select(
-            "controlno", "blob_name", F.lit(load_id).alias("run_id")
+            "controlno", "blob_name", F.lit(load_id).alias("run_id"), F.lit(batch).cast("string").alias("batch")
         ),
         "claims",
     )

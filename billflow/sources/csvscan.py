@@ -114,7 +114,7 @@ def source_records(parsed: DataFrame, keys: list[str] | None = None) -> DataFram
 
 def parse_staged_blobs(staged: DataFrame) -> DataFrame:
     """Parse staged blobs whose name ends with '.csv' (UTF-8)."""
-    return parse_files(staged.where(is_csv_name(F.col("blob_name"))), "utf8", staged=True)
+    return parse_files(staged.where(is_csv_name(F.col("blob_name"))).repartition("blob_name"), "utf8", staged=True)
 
 
 def staged_records(parsed: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -31,8 +31,21 @@ def current_versions(landing: DataFrame) -> DataFrame:
 
 
 def list_landing_files(landing: DataFrame) -> DataFrame:
-    """Current files: path, client_folder, file_name, length, modified_at."""
-    return current_versions(landing).select(*LANDING_META)
+    """Current files: path, client_folder, file_name, length, modified_at.
+
+    The listing times decide almost every path, so the files' bytes are neither read nor
+    moved. Only paths with unlike rows at their latest times are decided by their bytes.
+    """
+    listed = landing.select(*LANDING_META, "listed_at").distinct()
+    latest = Window.partitionBy("path").orderBy(F.col("modified_at").desc(), F.col("listed_at").desc())
+    top = listed.withColumn("_rank", F.rank().over(latest)).where(F.col("_rank") == 1)
+    top = top.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy("path")))
+    tied = top.where(F.col("_rows") > 1).select("path").distinct()
+    decided = top.where(F.col("_rows") == 1).select(*LANDING_META)
+    if tied.isEmpty():
+        return decided
+    by_bytes = current_versions(landing.join(tied, "path", "left_semi")).select(*LANDING_META)
+    return decided.unionByName(by_bytes)
 
 
 def read_file_bytes(landing: DataFrame) -> DataFrame:

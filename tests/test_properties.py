@@ -63,3 +63,16 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, tables_dir):
         plan = plan_text(getattr(Q, name)(spark, tables_dir))
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, (name, bad)
+
+
+# Texts made up for the test, with quotes anywhere: inch marks, text after a closing quote, open quotes.
+RAW = st.text(alphabet=st.sampled_from(list('ab5 ,"\n')), max_size=24)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(RAW, min_size=20, max_size=120))
+def test_split_records_matches_python_csv_on_raw_text(spark, bodies):
+    bodies += ['a,b\n5" tube,1\n2,2\n3,3\n', '"abc"def,1\n"a""b"c"d",2', 'x,"' + "long, " * 20000 + '"\n1,2']
+    df = spark.createDataFrame([(b,) for b in bodies], "v string")
+    got = [[list(r) for r in row[0]] for row in df.select(text.split_records(F.col("v"))).collect()]
+    assert got == [read_back(b) for b in bodies]
