@@ -24,7 +24,7 @@ from billflow.schemas import (
     FACT_COLUMNS,
     GATE_COLUMNS,
 )
-from billflow.sources.csvscan import INDEXED_COLUMNS, is_csv_name, parse_files
+from billflow.sources.csvscan import INDEXED_COLUMNS, is_csv_name, parse_files, spread_blobs
 
 LOAD_OUTCOMES = [
     "not_csv", "excluded_client", "ledger_name", "empty_file", "missing_columns",
@@ -47,9 +47,7 @@ def parse_staged(staged: DataFrame, skip_tokens: Iterable[str] | None = None) ->
     if skip_tokens is not None:
         wanted = wanted & ~excluded_name(F.col("blob_name"), skip_tokens)
     b = staged.withColumn("_parse_content", F.when(wanted, F.col("content")).otherwise(F.lit(b"")))
-    # parsing costs far more than moving the bytes, and large blobs can share a row group
-    b = b.repartition("blob_name")
-    return parse_files(b, "utf8", staged=True, content="_parse_content").drop("_parse_content")
+    return parse_files(spread_blobs(b), "utf8", staged=True, content="_parse_content").drop("_parse_content")
 
 
 def index_columns() -> dict[str, Column]:

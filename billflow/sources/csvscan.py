@@ -112,9 +112,19 @@ def source_records(parsed: DataFrame, keys: list[str] | None = None) -> DataFram
     return explode_records(parsed, keys or ["path"], SOURCE_COLUMNS)
 
 
+def spread_blobs(staged: DataFrame) -> DataFrame:
+    """Deal blobs out by name to as many tasks as the session shuffles to.
+
+    Parsing costs far more than moving the bytes, and many blobs can share a row group.
+    The number is given, so that adaptive execution doesn't merge the tasks again.
+    """
+    tasks = int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return staged.repartition(tasks, "blob_name")
+
+
 def parse_staged_blobs(staged: DataFrame) -> DataFrame:
     """Parse staged blobs whose name ends with '.csv' (UTF-8)."""
-    return parse_files(staged.where(is_csv_name(F.col("blob_name"))).repartition("blob_name"), "utf8", staged=True)
+    return parse_files(spread_blobs(staged.where(is_csv_name(F.col("blob_name")))), "utf8", staged=True)
 
 
 def staged_records(parsed: DataFrame, keys: list[str] | None = None) -> DataFrame:
