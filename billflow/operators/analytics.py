@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MONEY = "decimal(28,4)"
 
 
+def exact_total(column: str) -> Column:
+    """Aggregate: the sum of a column's values as decimals; null if there are none or one doesn't fit."""
+    value = F.col(column).try_cast(MONEY)
+    misfit = F.max(F.col(column).isNotNull() & value.isNull())
+    return F.when(~misfit, F.sum(value)).cast("decimal(38,4)")
+
+
 def monthly_charges_by_client(facts: DataFrame) -> DataFrame:
     """Lines, control numbers, shipments and charge totals per client and invoice month."""
     g = facts.groupBy("childid", F.trunc("invoicedate", "month").alias("invoice_month")).agg(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from billflow.functions.naming import file_sha256
 from billflow.functions.text import RECORD_PATTERN, decode_latin1, normalize_name, split_fields
+from billflow.operators.analytics import exact_total
 from billflow.schemas import FACT_COLUMNS, SOURCE_COLUMNS
 from billflow.sources.landing import current_versions
 
@@ -271,3 +272,24 @@ def staged_count_mismatches(staged_summary: DataFrame, ledger: DataFrame) -> Dat
     return j.where(F.col("staged_records") != F.col("ledger_recordcount")).select(
         "blob_name", "controlno", "staged_records", "ledger_recordcount"
     )
+
+
+def double_loads(ledger: DataFrame, facts: DataFrame) -> DataFrame:
+    """Control numbers whose lines repeat a file that another number holds, with the number to keep.
+
+    Numbers hold one file if their ledger rows agree in client and hash. The number with the
+    most fact rows is kept, then the smallest.
+    """
+    loaded = facts.where(F.col("controlno").isNotNull()).groupBy("controlno").agg(
+        F.count(F.lit(1)).alias("removed_lines"), exact_total("chargeamount").alias("removed_charge_total")
+    )
+    known = ledger.where(F.col("filehash").isNotNull() & F.col("clientid").isNotNull())
+    held = known.select("controlno", "clientid", "filehash").distinct().join(loaded, "controlno")
+    kept = held.groupBy("clientid", "filehash").agg(
+        F.max_by("controlno", F.struct("removed_lines", -F.col("controlno"))).alias("kept_controlno")
+    )
+    others = held.join(kept, ["clientid", "filehash"]).where(F.col("controlno") != F.col("kept_controlno"))
+    return others.select(
+        F.col("controlno").cast("bigint"), F.col("kept_controlno").cast("bigint"), F.col("clientid").cast("int"),
+        "removed_lines", "removed_charge_total",
+    ).dropDuplicates(["controlno"])

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from billflow.operators import load
+from billflow.operators.audit import double_loads
 from billflow.operators.dispositions import load_dispositions
 from billflow.plans.zones import Zones, new_run_id, state
 from billflow.schemas import DEFAULT_CARRIER, DEFAULT_CLIENT_IDS, DEFAULT_EXCLUDED_TOKENS, FACT_COLUMNS
@@ -30,6 +31,9 @@ from billflow.sources.tables import InvoiceTables
 
 DECISION_COLUMNS = ["blob_name", "outcome", "detail", "controlno", "quarantine_reason"]
 
+#: Kind of the load-log rows that hide control numbers without replacing their lines.
+REMOVAL = "removal"
+
 CLAIM_SCHEMA = T.StructType([
     T.StructField("controlno", T.LongType(), True),
     T.StructField("blob_name", T.StringType(), True),
@@ -60,9 +64,12 @@ def run_load(
     tokens = tuple(tokens)
     t = state(spark, base, zones)
     blobs = t.staged if staged is None else staged
-    claimed = None
+    # numbers taken out of the fact table as double loads don't come back
+    claimed = zones.load_log(spark).where(F.col("kind") == REMOVAL).select(F.col("replaces").alias("controlno"))
     if staged is not None:
-        claimed = zones.read(spark, "claims", CLAIM_SCHEMA).where(~F.col("batch").eqNullSafe(F.lit(batch)) | F.col("batch").isNull())
+        claims = zones.read(spark, "claims", CLAIM_SCHEMA)
+        earlier = claims.where(~F.col("batch").eqNullSafe(F.lit(batch)) | F.col("batch").isNull())
+        claimed = claimed.unionByName(earlier.select("controlno"))
     # The blobs are parsed once for the run: the decisions and the loaded lines both use it.
     parsed = load.parse_staged(blobs, skip_tokens=tokens).persist()
     manifest = load.load_manifest(blobs, t.ledger, t.facts, carrier, client_ids, tokens,
@@ -140,3 +147,19 @@ def run_repair(spark: SparkSession, base: InvoiceTables, zones: Zones, **params)
         "repair_report",
     )
     return LoadRun(load_id, plan, committed_rows(spark, zones, load_id))
+
+
+def run_double_load_removal(spark: SparkSession, base: InvoiceTables, zones: Zones) -> DataFrame:
+    """Hide the lines of files that another control number holds too; returns one row per number removed.
+
+    The lines are copied to the ``removed`` zone first; one log write then hides all of them
+    at once. Later loads treat the numbers as loaded, and a second run finds none.
+    """
+    removal_id = new_run_id(REMOVAL)
+    t = state(spark, base, zones)
+    found = reliable_checkpoint(double_loads(t.ledger, t.facts))
+    if not found.isEmpty():
+        lines = t.facts.join(found.select("controlno"), "controlno", "left_semi").select(*FACT_COLUMNS)
+        zones.append(lines.withColumn("load_id", F.lit(removal_id)), "removed", partition_by="load_id")
+        zones.commit_load(spark, removal_id, REMOVAL, replaces=found)
+    return found

@@ -28,7 +28,7 @@ from billflow.functions.values import (
 from billflow.functions import naming
 from billflow.operators import analytics, audit, dedup, dispositions, ingest, load
 from billflow.operators.conform import field
-from billflow.plans import backfill, ingest_job, load_job, zones as zone_store
+from billflow.plans import backfill, ingest_job, load_history, load_job, zones as zone_store
 from billflow.schemas import (
     DATE_COLUMNS,
     DEFAULT_CARRIER,
@@ -599,6 +599,14 @@ def ingest_files(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) ->
     return run.decisions.select(*ingest_job.DECISION_COLUMNS)
 
 
+def ingest_unique_content(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Batch ingest that skips new files whose bytes their client already delivered under any name."""
+    run = ingest_job.run_ingest(
+        spark, _tables(spark, tables_dir), _job_zones(spark, "ingest"), run_ts, unique_content=True
+    )
+    return run.decisions.select(*ingest_job.DECISION_COLUMNS)
+
+
 def write_staged_csv(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """The staged CSV files an ingest run writes, read back from the staged zone."""
     zones = _job_zones(spark, "ingest")
@@ -663,3 +671,13 @@ def ingest_and_load(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS)
 def repair_partial_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the lines of partly loaded control numbers with their staged file's lines."""
     return load_job.run_repair(spark, _tables(spark, tables_dir), _job_zones(spark, "repair")).rows
+
+
+def remove_double_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take the lines of files loaded twice under different control numbers out of the fact table."""
+    return load_job.run_double_load_removal(spark, _tables(spark, tables_dir), _job_zones(spark, "clean-up"))
+
+
+def load_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blobs judged, loaded, quarantined and skipped, and lines appended, by each daily load run."""
+    return load_history.load_run_summary(_tables(spark, tables_dir))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 import model
 from billflow.plans.backfill import plan_backfill
 from billflow.plans.ingest_job import run_ingest
-from billflow.plans.load_job import run_load, run_repair
+from billflow.plans.load_history import load_run_summary
+from billflow.plans.load_job import run_double_load_removal, run_load, run_repair
 from billflow.plans.zones import Zones, state
 from billflow.schemas import FACT_COLUMNS, LEDGER_COLUMNS
 from billflow.sources.tables import read_tables
@@ -131,3 +132,84 @@ def test_backfill_equals_day_by_day_runs(spark, tables_dir):
     t = model.load_tables(tables_dir)
     got = plan_backfill(read_tables(spark, tables_dir))
     assert spark_rows(got) == normalized_rows(replay_days(t))
+
+
+def test_ingest_skips_copies_of_delivered_bytes(spark, base, tables_dir, scratch_dir):
+    t = model.load_tables(tables_dir)
+    new = sorted(
+        (d for d in model.classify_ingest(t).values() if d["outcome"] in ("registered", "restaged")),
+        key=lambda d: (d["outcome"] == "registered", d["client"]["client_order"], d["file"]["file_name"]),
+    )
+    # a renamed copy of the last new file, made up for the test
+    source = base.landing.where(F.col("path") == new[-1]["file"]["path"])
+    copy = source.withColumns({"path": F.concat("path", F.lit(".copy.csv")), "file_name": F.concat("file_name", F.lit(".copy.csv"))})
+    copied = base.with_(landing=base.landing.unionByName(copy))
+    seen = {(m["clientid"], m["filehash"]) for m in t["control_master"] if m["filehash"]}
+    expected = []
+    for d in new:
+        key = d["client"]["clientid"], d["filehash"]
+        if d["outcome"] == "restaged" or key not in seen:
+            expected.append((d["client"]["clientid"], d["file"]["file_name"], d["outcome"]))
+        seen.add(key)
+    zones = Zones(scratch_dir)
+    run = run_ingest(spark, copied, zones, unique_content=True)
+    got = run.decisions.orderBy("controlno").collect()
+    assert sorted((r["clientid"], r["filename"], r["action"]) for r in got) == sorted(expected)
+    numbers = [r["controlno"] for r in got if r["action"] == "registered"]
+    assert numbers == list(range(numbers[0], numbers[0] + len(numbers)))
+    reported = spark.read.parquet(zones.path("dispositions")).where("outcome = 'duplicate_content'").collect()
+    assert any(r["name"].endswith(".copy.csv") and r["detail"].startswith("same bytes as") for r in reported)
+    assert zones.raw(spark).count() == len(got)
+    assert run_ingest(spark, copied, zones, unique_content=True).decisions.count() == 0
+
+
+def test_double_loads_leave_the_fact_table_for_good(spark, base, scratch_dir):
+    line = base.facts.limit(1)
+    numbers = {900001: 2, 900002: 3, 900003: 3, 900004: 1}
+    facts = line.limit(0)
+    for no, lines in numbers.items():
+        for _ in range(lines):
+            facts = facts.unionByName(line.withColumns({"controlno": F.lit(no).cast("long"), "chargeamount": F.lit(1.5)}))
+    # made-up registrations: the first three numbers hold one file, the fourth another client's
+    ledger = spark.createDataFrame(
+        [(no, 1 if no < 900004 else 2, f"made_up_{no}.csv", lines, dt.datetime(2025, 1, 1), "pipeline transfer", "aa", "FDX")
+         for no, lines in numbers.items()], base.ledger.schema,
+    )
+    t, zones = base.with_(facts=facts, ledger=ledger), Zones(scratch_dir)
+    got = {r["controlno"]: tuple(r)[1:] for r in run_double_load_removal(spark, t, zones).collect()}
+    assert {no: (r[0], r[2], float(r[3])) for no, r in got.items()} == {900001: (900002, 2, 3.0), 900003: (900002, 3, 4.5)}
+    left = state(spark, t, zones).facts.groupBy("controlno").count().collect()
+    assert {r[0]: r[1] for r in left} == {900002: 3, 900004: 1}
+    assert spark.read.parquet(zones.path("removed")).count() == 5
+    assert run_double_load_removal(spark, t, zones).count() == 0
+
+
+def test_removed_numbers_are_not_loaded_again(spark, base, scratch_dir):
+    loaded = run_load(spark, base, Zones(os.path.join(scratch_dir, "first"))).rows
+    no = loaded.agg(F.min("controlno")).first()[0]
+    zones = Zones(os.path.join(scratch_dir, "second"))
+    zones.commit_load(spark, "removal-made-up", "removal", replaces=spark.createDataFrame([(no,)], "controlno long"))
+    again = {r[0] for r in run_load(spark, base, zones).rows.select("controlno").distinct().collect()}
+    assert again == {r[0] for r in loaded.select("controlno").distinct().collect()} - {no}
+
+
+def test_load_history_equals_day_by_day_runs(spark, base, tables_dir):
+    t = model.load_tables(tables_dir)
+    day_of = lambda b: b["last_modified"].astimezone(dt.timezone.utc).date()
+    arrivals = sorted({day_of(b) for b in t["staged_blobs"]})
+    facts, expected, day = list(t["ebill_facts"]), {}, arrivals[0]
+    while day <= arrivals[-1]:
+        blobs = [b for b in t["staged_blobs"] if day_of(b) <= day]
+        if day in arrivals:
+            judged = model.classify_load({**t, "staged_blobs": blobs, "ebill_facts": facts})
+            rows = [r for d in judged.values() for r in d.get("rows", [])]
+            facts += [{"controlno": r[0]} for r in rows]
+            outcomes = [d["outcome"] for d in judged.values()]
+            loaded, stuck = outcomes.count("loaded"), outcomes.count("quarantined")
+        else:
+            rows, loaded = [], 0
+        expected[day] = (len(blobs), loaded, stuck, len(blobs) - loaded - stuck, len(rows))
+        day += dt.timedelta(days=1)
+    got = load_run_summary(base).collect()
+    assert {r["run_date"]: tuple(r)[1:6] for r in got} == expected
+    assert all((r["charge_total"] != 0) <= (r["lines_appended"] > 0) for r in got)
