@@ -28,10 +28,10 @@ class Sequences:
         return len(self.starts)
 
     def some(self, which: np.ndarray) -> "Sequences":
-        ends = np.append(self.starts[1:], len(self.symbols))
-        sizes = (ends - self.starts)[which]
-        starts = np.cumsum(sizes) - sizes
-        return Sequences(self.symbols[np.repeat(self.starts[which] - starts, sizes) + np.arange(sizes.sum())], starts)
+        first, last = self.starts[which], np.append(self.starts[1:], len(self.symbols))[which]
+        sizes = last - first
+        parts = [self.symbols[:0], *(self.symbols[a:b] for a, b in zip(first, last))]
+        return Sequences(np.concatenate(parts), np.cumsum(sizes) - sizes)
 
 
 class ConvNet:
