@@ -10,6 +10,7 @@ container and fact table of an earlier system) and appends to its own zones:
 - ``load_log``: one row per committed load; fact partitions of loads absent from
   it are invisible, so a load (or a repair replacing control numbers) becomes
   visible at once, when its single log row is written
+- ``removed``: copies of the lines that a removal of double loads hid
 - ``dispositions`` and ``quarantine``: per-run outcomes
 
 ``state`` reads the starting tables together with the zones, giving the jobs the
