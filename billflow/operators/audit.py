@@ -14,6 +14,7 @@ from billflow.functions.naming import file_sha256
 from billflow.functions.text import RECORD_PATTERN, decode_latin1, normalize_name, split_fields
 from billflow.operators.analytics import exact_total
 from billflow.schemas import FACT_COLUMNS, SOURCE_COLUMNS
+from billflow.session import written_table
 from billflow.sources.landing import current_versions
 
 MONEY = "decimal(28,4)"
@@ -155,22 +156,32 @@ def hash_mismatches(registered_current: DataFrame, ledger: DataFrame) -> DataFra
 
 def file_versions(landing: DataFrame) -> DataFrame:
     """Version history of each landing path from the listing log."""
-    v = landing.groupBy("path", "content").agg(
+    version = ["path", "filehash", "length"]
+    length = F.length(F.coalesce(F.col("content"), F.lit(b""))).cast("bigint")
+    hashed = landing.withColumns({"filehash": file_sha256(F.col("content")), "length": length})
+    v = written_table(hashed.groupBy(*version).agg(
         F.min("modified_at").alias("first_modified_at"),
         F.min("listed_at").alias("first_listed_at"),
         F.count(F.lit(1)).alias("listings"),
         F.max(F.struct("modified_at", "listed_at")).alias("_last"),
-    )
+    ))
+    # the bytes order versions only where their times tie
+    tied = written_table(v.groupBy("path").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_distinct("first_modified_at").alias("_a"), F.count_distinct("_last").alias("_b")
+    ).where((F.col("_a") < F.col("_n")) | (F.col("_b") < F.col("_n"))).select("path"))
+    if tied.isEmpty():
+        v = v.withColumn("content", F.lit(None).cast("binary"))
+    else:
+        contents = hashed.join(tied, "path", "left_semi").groupBy(*version).agg(F.first("content").alias("content"))
+        v = v.join(contents, version, "left")
     by_age = Window.partitionBy("path").orderBy("first_modified_at", "content")
     by_recency = Window.partitionBy("path").orderBy(F.col("_last").desc(), F.col("content").desc())
     v = v.withColumn("version", F.row_number().over(by_age)).withColumn(
         "is_current", F.row_number().over(by_recency) == 1
     )
-    content = F.coalesce(F.col("content"), F.lit(b""))
     return v.select(
         "path", F.col("version").cast("int"), "first_modified_at", "first_listed_at",
-        F.col("listings").cast("bigint"), F.length(content).cast("bigint").alias("length"),
-        file_sha256(F.col("content")).alias("filehash"), "is_current",
+        F.col("listings").cast("bigint"), "length", "filehash", "is_current",
     )
 
 

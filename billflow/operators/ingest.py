@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from billflow.functions.naming import file_sha256, ledger_timestamp, raw_name, staged_name
 from billflow.operators.numbering import number_consecutively
 from billflow.schemas import DEFAULT_CARRIER, DEFAULT_RUN_TS, FIRST_CONTROLNO, SOURCE_SYSTEM
+from billflow.session import written_table
 from billflow.sources.csvscan import is_transformed_name, parse_files
-from billflow.sources.landing import current_versions
+from billflow.sources.landing import current_versions, list_landing_files
 from billflow.sources.tables import InvoiceTables
 
 INGEST_OUTCOMES = [
@@ -27,6 +28,12 @@ INGEST_OUTCOMES = [
     "empty_file", "quarantined", "restaged", "registered",
 ]
 
+#: Columns of classified files that hold neither bytes nor records.
+SUMMARY_COLUMNS = [
+    "path", "client_folder", "file_name", "length", "client_name", "clientid", "client_order", "raw_name",
+    "staged_name", "archived", "ledger_controlno", "ledger_hash", "filehash", "records", "rejected", "outcome", "detail",
+]
+
 
 def session_tz(df: DataFrame) -> str:
     return df.sparkSession.conf.get("spark.sql.session.timeZone")
@@ -106,51 +113,89 @@ def ingest_detail() -> Column:
     )
 
 
-def classify_files(
-    files: DataFrame, tables: InvoiceTables, run_ts: datetime | str = DEFAULT_RUN_TS
-) -> DataFrame:
-    """Classify landing files (path, client_folder, file_name, length, content).
+def name_rules(files: DataFrame, tables: InvoiceTables, run_ts: datetime | str = DEFAULT_RUN_TS) -> DataFrame:
+    """What names alone tell about landing files (path, client_folder, file_name).
 
-    Adds client columns, raw_name, staged_name, the parsed header and body, records,
-    rejected, archived, ledger_controlno, ledger_hash, filehash, outcome and detail.
-    Only new files (registered folder, no 'transformed' name, not archived) keep
-    their content and are parsed and hashed; the others are decided by name alone.
+    Adds client columns, raw_name, staged_name, archived, ledger_controlno, ledger_hash and
+    ``new``: a registered folder's file, not named 'transformed' and not archived. Only
+    new files are decided by their bytes.
     """
     f = with_clients(files, tables.clients)
     f = f.withColumn("raw_name", raw_name(F.col("client_name"), F.col("file_name")))
     f = f.withColumn("staged_name", staged_name(F.col("client_name"), F.col("file_name"), run_ts))
     f = flag_archived(f, tables.raw)
-    needs_parse = (
-        F.col("clientid").isNotNull() & ~is_transformed_name(F.col("file_name")) & ~F.col("archived")
-    )
-    # Only new files' bytes are kept and decoded; the others' are dropped here.
-    f = f.withColumn("content", F.when(needs_parse, F.col("content")))
-    f = f.withColumn("_parse_content", F.coalesce(F.col("content"), F.lit(b"")))
-    f = parse_files(f, "latin1", staged=False, content="_parse_content").drop("_parse_content")
     keys = ledger_keys(tables.ledger)
     f = f.join(keys, (f.file_name == keys.filename) & (f.clientid == keys.clientid), "left").select(
         f["*"], keys.ledger_controlno, keys.ledger_hash
     )
-    f = one_file_per_raw_name(f.withColumn("outcome", ingest_outcome()))
-    f = f.withColumn("detail", ingest_detail())
-    return f.withColumn("filehash", F.when(needs_parse, file_sha256(F.col("content"))))
+    return f.withColumn(
+        "new", F.col("clientid").isNotNull() & ~is_transformed_name(F.col("file_name")) & ~F.col("archived")
+    )
 
 
-def one_file_per_raw_name(f: DataFrame) -> DataFrame:
+def content_rules(f: DataFrame) -> DataFrame:
+    """Parse and hash the new files among those of ``name_rules``, and decide every file's outcome."""
+    f = f.withColumn("content", F.when(F.col("new"), F.col("content")))
+    f = f.withColumn("_parse_content", F.coalesce(F.col("content"), F.lit(b"")))
+    f = parse_files(f, "latin1", staged=False, content="_parse_content").drop("_parse_content")
+    return f.withColumn("filehash", F.when(F.col("new"), file_sha256(F.col("content")))).withColumn(
+        "outcome", ingest_outcome()
+    )
+
+
+def is_handled() -> Column:
+    return F.col("outcome").isin("registered", "restaged")
+
+
+def with_first_path(f: DataFrame, first_path: Column) -> DataFrame:
     """Of several files a run would handle under one raw name, keep the first by path.
 
     Files processed one after another would archive the first under that name, and
     the next would then find it archived; so the others become 'already_archived'.
-    The window is keyed by raw name, or by path for files without one (unregistered
-    folders), so those do not gather in one task.
     """
-    handled = F.col("outcome").isin("registered", "restaged")
+    f = f.withColumn("_taken", F.coalesce(is_handled() & (F.col("path") != first_path), F.lit(False)))
+    f = f.withColumns({
+        "outcome": F.when(F.col("_taken"), F.lit("already_archived")).otherwise(F.col("outcome")),
+        "archived": F.col("archived") | F.col("_taken"),
+    }).drop("_taken")
+    return f.withColumn("detail", ingest_detail())
+
+
+def classify_files(
+    files: DataFrame, tables: InvoiceTables, run_ts: datetime | str = DEFAULT_RUN_TS
+) -> DataFrame:
+    """Classify given landing files (path, client_folder, file_name, length, content).
+
+    Adds the columns of ``name_rules``, the parsed header and body, records, rejected,
+    filehash, outcome and detail.
+    """
+    f = content_rules(name_rules(files, tables, run_ts))
+    # keyed by path for files without a raw name (unregistered folders), so those do not gather in one task
     claim = Window.partitionBy(F.coalesce(F.col("raw_name"), F.col("path")))
-    first_path = F.min(F.when(handled, F.col("path"))).over(claim)
-    taken = handled & (F.col("path") != first_path)
-    return f.withColumn("_taken", taken).withColumn(
-        "outcome", F.when(F.col("_taken"), F.lit("already_archived")).otherwise(F.col("outcome"))
-    ).withColumn("archived", F.col("archived") | F.col("_taken")).drop("_taken")
+    return with_first_path(
+        f.withColumn("_first", F.min(F.when(is_handled(), F.col("path"))).over(claim)), F.col("_first")
+    ).drop("_first")
+
+
+def classify_current(tables: InvoiceTables, run_ts: datetime | str = DEFAULT_RUN_TS) -> DataFrame:
+    """Classify every current landing file of the listing log, with the columns of ``classify_files``.
+
+    Names decide most files, on a table without bytes. Only new files' bytes leave the scan
+    of the listing, and they move once, to find each path's current version.
+    """
+    named = written_table(name_rules(list_landing_files(tables.landing), tables, run_ts))
+    new = named.where(F.col("new"))
+    versions = current_versions(tables.landing.join(new.select("path"), "path", "left_semi")).select("path", "content")
+    judged = content_rules(named.join(versions, "path", "left"))
+
+    # files that may claim one raw name are judged first; they are few
+    shared = new.groupBy("raw_name").agg(F.count(F.lit(1)).alias("_files")).where(F.col("_files") > 1)
+    rivals = new.join(shared.select("raw_name"), "raw_name", "left_semi")
+    if rivals.isEmpty():
+        return judged.withColumn("detail", ingest_detail())
+    claims = content_rules(rivals.join(versions, "path", "left")).where(is_handled())
+    first = written_table(claims.groupBy("raw_name").agg(F.min("path").alias("_first")))
+    return with_first_path(judged.join(first, "raw_name", "left"), F.col("_first")).drop("_first")
 
 
 def first_number(ledger: DataFrame) -> int:
@@ -200,14 +245,6 @@ def ingest_decisions(
     )
 
 
-def classify_current(tables: InvoiceTables, run_ts: datetime | str = DEFAULT_RUN_TS) -> DataFrame:
-    """Classify every current landing file of the listing log."""
-    cur = current_versions(tables.landing).select(
-        "path", "client_folder", "file_name", "length", "modified_at", "content"
-    )
-    return classify_files(cur, tables, run_ts)
-
-
 def assign_carrier(parsed: DataFrame, carrier: str = DEFAULT_CARRIER) -> DataFrame:
     """Per record: the carrier code set on it, and the text of the file's own carrier column."""
     exploded = parsed.where(~F.col("rejected")).select(

@@ -24,6 +24,7 @@ from billflow.schemas import (
     FACT_COLUMNS,
     GATE_COLUMNS,
 )
+from billflow.session import written_table
 from billflow.sources.csvscan import INDEXED_COLUMNS, is_csv_name, parse_files, spread_blobs
 
 LOAD_OUTCOMES = [
@@ -79,29 +80,23 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def blob_summary(
-    staged: DataFrame, parsed: DataFrame | None = None, skip_tokens: Iterable[str] | None = None
-) -> DataFrame:
-    """One row per staged blob without its records: header names, counts, first-record
-    keys and the quality of its records typed to the fact schema.
+def blob_summary(parsed: DataFrame) -> DataFrame:
+    """One row per parsed staged blob without its records: header names, counts and first-record keys."""
+    p = first_record_keys(parsed).withColumn("has_fact_columns", _has_all(F.col("names"), FACT_COLUMNS))
+    return p.select(*SUMMARY_COLUMNS).dropDuplicates()
+
 
-    Records are exploded, typed and aggregated back per blob in one pass. A blob's
-    records sit in the task that parsed it, so the partial aggregate leaves one row
-    per blob before the shuffle, and every later join moves only these rows.
+def record_quality(parsed: DataFrame) -> DataFrame:
+    """Per blob, over its records typed to the fact schema: any_invalid, and the smallest and largest control number.
+
+    A blob's records sit in the task that parsed it, so the partial aggregate leaves one
+    row per blob before the shuffle.
     """
-    p = first_record_keys(parse_staged(staged, skip_tokens) if parsed is None else parsed)
-    p = p.withColumn("has_fact_columns", _has_all(F.col("names"), FACT_COLUMNS))
     idx = index_columns()
-    typed_body = F.when(F.col("has_fact_columns") & ~F.col("rejected"), F.col("body"))
-    keys = [c for c in SUMMARY_COLUMNS]
-    e = p.select(*keys, *idx.values(), F.posexplode_outer(typed_body).alias("_pos", "_rec"))
-    typed = e.select(*keys, F.col("_rec").isNotNull().alias("_present"), *typed_columns(F.col("_rec"), idx))
-    e = typed.select(*keys, F.when(F.col("_present"), invalid_flag()).alias("_invalid"),
-                     F.when(F.col("_present"), F.col("controlno")).alias("_no"))
-    return e.groupBy(*keys).agg(
-        F.coalesce(F.max("_invalid"), F.lit(False)).alias("any_invalid"),
-        F.min("_no").alias("_min_no"),
-        F.max("_no").alias("_max_no"),
+    records = parsed.select("blob_name", *idx.values(), F.explode("body").alias("_rec"))
+    typed = records.select("blob_name", *typed_columns(F.col("_rec"), idx))
+    return typed.select("blob_name", "controlno", invalid_flag().alias("_invalid")).groupBy("blob_name").agg(
+        F.max("_invalid").alias("any_invalid"), F.min("controlno").alias("_min_no"), F.max("controlno").alias("_max_no")
     )
 
 
@@ -126,10 +121,13 @@ def load_manifest(
     instead of the smallest name; ``claimed`` lists control numbers taken by blobs of
     earlier batches, which count as loaded. ``parsed`` is ``parse_staged(staged)`` when
     the caller already has it.
+
+    Names, first records and loaded numbers come first. Only blobs that may still load have
+    all their records typed.
     """
     client_ids = [int(i) for i in client_ids]
     tokens = tuple(tokens)
-    p = blob_summary(staged, parsed, skip_tokens=tokens)
+    p = blob_summary(parse_staged(staged, tokens) if parsed is None else parsed)
     ledger_names = ledger.select(F.col("filename").alias("_ledger_name")).distinct()
     p = p.join(ledger_names, p.blob_name == ledger_names._ledger_name, "left")
     p = p.withColumn("csv", is_csv_name(F.col("blob_name")))
@@ -154,10 +152,18 @@ def load_manifest(
     loaded = loaded.where(F.col("_loaded_no").isNotNull()).distinct()
     p = p.join(loaded, p.first_controlno == loaded._loaded_no, "left")
     p = p.withColumn("already_loaded", F.col("_loaded_no").isNotNull()).drop("_loaded_no")
+    p = written_table(p)
+    open_blobs = p.where(F.col("passes_gate") & ~F.col("already_loaded")) if require_unloaded else p.where(F.col("passes_gate"))
+    names = open_blobs.select("blob_name")
+    if parsed is None:
+        candidates = parse_staged(staged.join(names, "blob_name", "left_semi"))
+    else:
+        candidates = parsed.join(names, "blob_name", "left_semi")
+    p = p.join(record_quality(candidates), "blob_name", "left")
     p = p.withColumn(
         "quarantine_reason",
-        F.when(~F.col("has_fact_columns"), "missing fact columns")
-        .when(F.col("_min_no") != F.col("_max_no"), "several control numbers")
+        F.when(F.col("_min_no") != F.col("_max_no"), "several control numbers")
+        .when(~F.col("has_fact_columns"), "missing fact columns")
         .when(F.col("any_invalid"), "invalid values"),
     ).drop("_min_no", "_max_no")
     return with_load_outcome(p, require_unloaded, one_per_number, arrival_order)

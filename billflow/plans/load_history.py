@@ -25,27 +25,38 @@ from billflow.session import reliable_checkpoint
 from billflow.sources.tables import InvoiceTables
 
 
-def competing_numbers(blobs: DataFrame) -> DataFrame:
-    """Per control number that blobs compete for: first_day, load_day and blob_name (both null if none loads)."""
-    clean = F.col("quarantine_reason").isNull()
+def judged_blobs(t: InvoiceTables) -> DataFrame:
+    """Every staged blob with the day it arrived and what the load rules find in it."""
+    manifest = load.load_manifest(t.staged, t.ledger, t.facts)
+    return reliable_checkpoint(manifest.select(
+        "blob_name", utc_day(F.col("last_modified")).alias("day"), "passes_gate", "already_loaded", "first_controlno",
+        "quarantine_reason",
+    ))
+
+
+def best_by_day(blobs: DataFrame) -> DataFrame:
+    """Per control number and day on which a blob of it arrives: ``best``, the smallest-named blob seen so far.
+
+    A struct of blob_name, clean and reason.
+    """
+    blob = F.struct("blob_name", F.col("quarantine_reason").isNull().alias("clean"), F.col("quarantine_reason").alias("reason"))
     by_day = blobs.where(F.col("passes_gate") & ~F.col("already_loaded") & F.col("first_controlno").isNotNull()).groupBy(
         "first_controlno", "day"
-    ).agg(F.min(F.struct("blob_name", clean.alias("clean"))).alias("best"))
-    so_far = Window.partitionBy("first_controlno").orderBy("day")
-    seen = by_day.withColumn("best", F.min("best").over(so_far))
+    ).agg(F.min(blob).alias("best"))
+    return by_day.withColumn("best", F.min("best").over(Window.partitionBy("first_controlno").orderBy("day")))
+
+
+def competing_numbers(blobs: DataFrame) -> DataFrame:
+    """Per control number that blobs compete for: first_day, load_day and blob_name (both null if none loads)."""
     loads = F.when(F.col("best.clean"), F.struct("day", "best.blob_name"))
-    return seen.groupBy("first_controlno").agg(F.min("day").alias("first_day"), F.min(loads).alias("load")).select(
+    return best_by_day(blobs).groupBy("first_controlno").agg(F.min("day").alias("first_day"), F.min(loads).alias("load")).select(
         "first_day", F.col("load.day").alias("load_day"), F.col("load.blob_name").alias("blob_name")
     )
 
 
 def load_run_summary(t: InvoiceTables) -> DataFrame:
     """One row per daily run: run_date, judged, loaded, quarantined, skipped, lines_appended, charge_total."""
-    manifest = load.load_manifest(t.staged, t.ledger, t.facts)
-    blobs = reliable_checkpoint(manifest.select(
-        "blob_name", utc_day(F.col("last_modified")).alias("day"), "passes_gate", "already_loaded", "first_controlno",
-        "quarantine_reason",
-    ))
+    blobs = judged_blobs(t)
     numbers = reliable_checkpoint(competing_numbers(blobs))
     loaded = numbers.where(F.col("load_day").isNotNull()).select("blob_name", F.col("load_day").alias("day"))
     lines = load.conformed_records(load.parse_staged(t.staged.join(loaded, "blob_name", "left_semi")))

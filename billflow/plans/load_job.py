@@ -26,7 +26,7 @@ from billflow.operators.audit import double_loads
 from billflow.operators.dispositions import load_dispositions
 from billflow.plans.zones import Zones, new_run_id, state
 from billflow.schemas import DEFAULT_CARRIER, DEFAULT_CLIENT_IDS, DEFAULT_EXCLUDED_TOKENS, FACT_COLUMNS
-from billflow.session import reliable_checkpoint
+from billflow.session import reliable_checkpoint, written_table
 from billflow.sources.tables import InvoiceTables
 
 DECISION_COLUMNS = ["blob_name", "outcome", "detail", "controlno", "quarantine_reason"]
@@ -39,6 +39,8 @@ CLAIM_SCHEMA = T.StructType([
     T.StructField("blob_name", T.StringType(), True),
     T.StructField("run_id", T.StringType(), True),
     T.StructField("batch", T.StringType(), True),
+    T.StructField("last_modified", T.TimestampType(), True),
+    T.StructField("outcome", T.StringType(), True),
 ])
 
 
@@ -70,14 +72,19 @@ def run_load(
         claims = zones.read(spark, "claims", CLAIM_SCHEMA)
         earlier = claims.where(~F.col("batch").eqNullSafe(F.lit(batch)) | F.col("batch").isNull())
         claimed = claimed.unionByName(earlier.select("controlno"))
+    done = written_table(loaded_before(spark, zones, blobs, t.ledger))
+    blobs = blobs.join(done, "blob_name", "left_anti")
     # The blobs are parsed once for the run: the decisions and the loaded lines both use it.
     parsed = load.parse_staged(blobs, skip_tokens=tokens).persist()
     manifest = load.load_manifest(blobs, t.ledger, t.facts, carrier, client_ids, tokens,
                                   arrival_order=arrival_order, claimed=claimed, parsed=parsed)
-    decisions = reliable_checkpoint(manifest.select(*DECISION_COLUMNS))
+    decisions = reliable_checkpoint(manifest.select(*DECISION_COLUMNS, "last_modified").unionByName(
+        done.withColumn("outcome", F.lit("already_loaded")), allowMissingColumns=True
+    ))
     zones.append(
         decisions.where(F.col("outcome").isin("loaded", "quarantined")).select(
-            "controlno", "blob_name", F.lit(load_id).alias("run_id"), F.lit(batch).cast("string").alias("batch")
+            "controlno", "blob_name", F.lit(load_id).alias("run_id"), F.lit(batch).cast("string").alias("batch"),
+            "last_modified", "outcome",
         ),
         "claims",
     )
@@ -101,6 +108,21 @@ def run_load(
     return LoadRun(load_id, decisions, committed_rows(spark, zones, load_id))
 
 
+def loaded_before(spark: SparkSession, zones: Zones, blobs: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Blobs that a committed load took and that are unchanged since: blob_name, controlno.
+
+    Runs report them as already loaded, whatever their parameters, and don't parse them
+    again, so a run costs what is new and not the whole history. Names that the ledger has
+    meanwhile are left out: another rule decides those.
+    """
+    taken = zones.read(spark, "claims", CLAIM_SCHEMA).where(F.col("outcome") == "loaded")
+    committed = zones.load_log(spark).select(F.col("load_id").alias("run_id")).distinct()
+    taken = taken.join(committed, "run_id", "left_semi").select("blob_name", "last_modified", "controlno").distinct()
+    known = blobs.select("blob_name", "last_modified").join(taken, ["blob_name", "last_modified"])
+    names = ledger.select(F.col("filename").alias("blob_name"))
+    return known.join(names, "blob_name", "left_anti").select("blob_name", "controlno")
+
+
 def committed_rows(spark: SparkSession, zones: Zones, load_id: str) -> DataFrame:
     return zones.committed_facts(spark).where(F.col("load_id") == load_id).select(*FACT_COLUMNS)
 

@@ -28,7 +28,7 @@ from billflow.functions.values import (
 from billflow.functions import naming
 from billflow.operators import analytics, audit, dedup, dispositions, ingest, load
 from billflow.operators.conform import field
-from billflow.plans import backfill, ingest_job, load_history, load_job, zones as zone_store
+from billflow.plans import backfill, ingest_job, load_history, load_job, quarantine_history as quarantine, recovery, zones as zone_store
 from billflow.schemas import (
     DATE_COLUMNS,
     DEFAULT_CARRIER,
@@ -40,6 +40,7 @@ from billflow.schemas import (
     MEASURE_COLUMNS,
     TIMESTAMP_COLUMNS,
 )
+from billflow.session import written_table
 from billflow.sources import csvscan, landing as landing_src
 from billflow.sources.tables import InvoiceTables, read_tables
 
@@ -87,8 +88,9 @@ def scan_state_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest rules
 
 def _classified(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> tuple[InvoiceTables, DataFrame]:
+    """The tables, and every current landing file with its outcome, judged once."""
     t = _tables(spark, tables_dir)
-    return t, ingest.classify_current(t, run_ts)
+    return t, written_table(ingest.classify_current(t, run_ts).select(*ingest.SUMMARY_COLUMNS))
 
 
 def lookup_client(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,9 +203,9 @@ def build_ledger_rows(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_T
 def stamp_lineage(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Records of each file the ingest keeps, with its control number and client id in front."""
     t, c = _classified(spark, tables_dir, run_ts)
-    d = ingest.ingest_decisions(c, t.ledger, run_ts).select("path", "controlno", "clientid")
-    kept = c.drop("clientid").join(d, "path")
-    return csvscan.source_records(kept, keys=["controlno", "clientid", "path"])
+    d = written_table(ingest.ingest_decisions(c, t.ledger, run_ts).select("path", "controlno", "clientid"))
+    files = landing_src.current_versions(t.landing.join(d.select("path"), "path", "left_semi")).select("path", "content")
+    return csvscan.source_records(csvscan.parse_source_files(files.join(d, "path")), keys=["controlno", "clientid", "path"])
 
 
 def assign_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -552,7 +554,7 @@ def staged_count_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged blobs whose record count differs from the ledger's count for their control number."""
     t = _tables(spark, tables_dir)
     csv_blobs = t.staged.where(csvscan.is_csv_name(F.col("blob_name")))
-    return audit.staged_count_mismatches(load.blob_summary(csv_blobs), t.ledger)
+    return audit.staged_count_mismatches(load.blob_summary(load.parse_staged(csv_blobs)), t.ledger)
 
 
 def repeated_fact_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -582,8 +584,6 @@ def approx_charge_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.approx_charge_quantiles(_tables(spark, tables_dir).facts)
 
 
-
-
 # ---------------------------------------------------------------- jobs that write
 #
 # Each of these runs a job against the tables of ``tables_dir`` with a fresh zone
@@ -681,3 +681,16 @@ def remove_double_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Blobs judged, loaded, quarantined and skipped, and lines appended, by each daily load run."""
     return load_history.load_run_summary(_tables(spark, tables_dir))
+
+
+def quarantine_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every file that a daily ingest or load run quarantines, with the reason, read back from the history it wrote."""
+    zones, name = _job_zones(spark, "history"), "quarantine_history"
+    found = quarantine.quarantine_history(_tables(spark, tables_dir))
+    zones.append(found, name)
+    return zones.read(spark, name, found.schema)
+
+
+def recover_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows added for staged files whose registration was lost."""
+    return recovery.run_ledger_recovery(spark, _tables(spark, tables_dir), _job_zones(spark, "recovery"))

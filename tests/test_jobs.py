@@ -14,7 +14,9 @@ import model
 from billflow.plans.backfill import plan_backfill
 from billflow.plans.ingest_job import run_ingest
 from billflow.plans.load_history import load_run_summary
-from billflow.plans.load_job import run_double_load_removal, run_load, run_repair
+from billflow.plans.load_job import loaded_before, run_double_load_removal, run_load, run_repair
+from billflow.plans.quarantine_history import stuck_blobs, stuck_landing_files
+from billflow.plans.recovery import run_ledger_recovery
 from billflow.plans.zones import Zones, state
 from billflow.schemas import FACT_COLUMNS, LEDGER_COLUMNS
 from billflow.sources.tables import read_tables
@@ -37,6 +39,9 @@ def test_rerun_writes_nothing(spark, base, scratch_dir):
 
     again = run_ingest(spark, base, zones)
     reloaded = run_load(spark, base, zones)
+    done = loaded_before(spark, zones, base.staged, base.ledger)  # these aren't parsed again
+    before = loaded.decisions.where("outcome = 'loaded'").join(base.staged, "blob_name", "left_semi")
+    assert done.count() == before.count() > 0
     assert again.decisions.count() == 0
     assert reloaded.rows.count() == 0
     assert zones.ledger(spark).count() == sizes["ledger"]
@@ -104,18 +109,22 @@ def test_repair_replaces_partly_loaded_numbers(spark, base, scratch_dir):
 
 
 def replay_days(t):
-    """Brute force: one ingest run per UTC day, each on the state the previous runs left."""
+    """Brute force: one ingest run per UTC day, each on the state the previous runs left.
+
+    Returns the ledger rows added, and (day, path) of every quarantined file.
+    """
     landing = t["landing_files"]
     days = sorted({r["listed_at"].astimezone(dt.timezone.utc).date() for r in landing})
     day, last = days[0], days[-1]
     ledger, raw = list(t["control_master"]), list(t["raw_blobs"])
-    out = []
+    out, stuck = [], set()
     while day <= last:
         run_ts = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
         view = model.current_files([r for r in landing if r["listed_at"] < run_ts])
         state_now = {**t, "control_master": ledger, "raw_blobs": raw}
-        for d in sorted(model.classify_ingest(state_now, run_ts, current=view).values(),
-                        key=lambda d: d.get("controlno") or 0):
+        judged = model.classify_ingest(state_now, run_ts, current=view)
+        stuck |= {(day, path) for path, d in judged.items() if d["outcome"] == "quarantined"}
+        for d in sorted(judged.values(), key=lambda d: d.get("controlno") or 0):
             if d["outcome"] in ("registered", "restaged"):
                 raw = raw + [{"blob_name": d["raw_name"]}]
             if d["outcome"] == "registered":
@@ -125,13 +134,15 @@ def replay_days(t):
                 out.append((day, d["controlno"], d["client"]["clientid"], d["file"]["file_name"],
                             len(d["records"]), d["filehash"], model.eastern(run_ts), d["staged_name"]))
         day += dt.timedelta(days=1)
-    return out
+    return out, stuck
 
 
-def test_backfill_equals_day_by_day_runs(spark, tables_dir):
-    t = model.load_tables(tables_dir)
-    got = plan_backfill(read_tables(spark, tables_dir))
-    assert spark_rows(got) == normalized_rows(replay_days(t))
+def test_backfill_and_quarantine_equal_day_by_day_runs(spark, base, tables_dir):
+    rows, stuck = replay_days(model.load_tables(tables_dir))
+    assert spark_rows(plan_backfill(base)) == normalized_rows(rows)
+    got = stuck_landing_files(base).collect()
+    assert stuck and {(r["run_date"], r["name"]) for r in got} == stuck and len(got) == len(stuck)
+    assert {r["reason"] for r in got} <= {"record_too_long", "key_column"}
 
 
 def test_ingest_skips_copies_of_delivered_bytes(spark, base, tables_dir, scratch_dir):
@@ -197,7 +208,7 @@ def test_load_history_equals_day_by_day_runs(spark, base, tables_dir):
     t = model.load_tables(tables_dir)
     day_of = lambda b: b["last_modified"].astimezone(dt.timezone.utc).date()
     arrivals = sorted({day_of(b) for b in t["staged_blobs"]})
-    facts, expected, day = list(t["ebill_facts"]), {}, arrivals[0]
+    facts, expected, stuck_names, day = list(t["ebill_facts"]), {}, set(), arrivals[0]
     while day <= arrivals[-1]:
         blobs = [b for b in t["staged_blobs"] if day_of(b) <= day]
         if day in arrivals:
@@ -206,10 +217,30 @@ def test_load_history_equals_day_by_day_runs(spark, base, tables_dir):
             facts += [{"controlno": r[0]} for r in rows]
             outcomes = [d["outcome"] for d in judged.values()]
             loaded, stuck = outcomes.count("loaded"), outcomes.count("quarantined")
+            names = {name for name, d in judged.items() if d["outcome"] == "quarantined"}
         else:
             rows, loaded = [], 0
         expected[day] = (len(blobs), loaded, stuck, len(blobs) - loaded - stuck, len(rows))
+        stuck_names |= {(day, name) for name in names}
         day += dt.timedelta(days=1)
     got = load_run_summary(base).collect()
     assert {r["run_date"]: tuple(r)[1:6] for r in got} == expected
     assert all((r["charge_total"] != 0) <= (r["lines_appended"] > 0) for r in got)
+    stuck_rows = stuck_blobs(base).collect()
+    assert {(r["run_date"], r["name"]) for r in stuck_rows} == stuck_names and len(stuck_rows) == len(stuck_names)
+    assert {r["reason"] for r in stuck_rows} <= {"several_controlnos", "missing_column", "invalid_value"}
+
+
+def test_lost_registrations_return_to_the_ledger(spark, base, scratch_dir):
+    zones = Zones(os.path.join(scratch_dir, "whole"))
+    run_ingest(spark, base, zones)
+    staged = zones.staged(spark).select("length", "last_modified", "content", "blob_name")
+    written = zones.ledger(spark).where(F.col("filename").endswith(".csv")).select(*LEDGER_COLUMNS).collect()
+    # the files were staged, but their ledger rows are missing
+    lost = base.with_(staged=staged)
+    again = Zones(os.path.join(scratch_dir, "again"))
+    got = {r["controlno"]: r for r in run_ledger_recovery(spark, lost, again).collect()}
+    same = ("clientid", "filename", "recordcount", "loadtimestamp", "sourcesystem", "carrier")
+    assert {no: [r[c] for c in same] for no, r in got.items()} == {r["controlno"]: [r[c] for c in same] for r in written}
+    assert all(r["filehash"] is None for r in got.values())
+    assert run_ledger_recovery(spark, lost, again).count() == 0
