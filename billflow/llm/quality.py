@@ -3,8 +3,9 @@
 Menus, notices and footers stand in many documents of a host. Lines are normalised and
 hashed, and the documents of each host that hold a line are counted. Lines above the
 limit are removed; a document that keeps too little is rejected. Copies of one document
-also share their lines, but say nothing about the host's layout. So documents count as
-one if they agree in their smallest other line hash, as copies and edited copies mostly do.
+also share their lines, but say nothing about the host's layout. So a text counts by what
+it holds beside the lines that many texts share, and texts that agree in the smallest hash
+of their other lines, as copies and edited copies mostly do, count as one.
 """
 
 from __future__ import annotations
@@ -29,6 +30,11 @@ MAX_REPEATED_PERCENT = 30
 #: Documents of a host that may hold the same line; words that a line needs to be counted.
 MAX_DOCUMENTS = 20
 MIN_LINE_WORDS = 5
+#: Smallest line hashes kept of each text, to find one that few other texts share.
+SKETCH = 16
+#: Part of its words that a text has outside widely shared lines: up to the first it is a
+#: copy and does not count, from the second on it counts as a whole document.
+COPY_PART, WHOLE_PART = 0.1, 0.4
 DIGITS = re.compile(rb"[0-9]+")
 
 
@@ -58,33 +64,32 @@ def line_hash(line: bytes) -> int:
     return xxhash.xxh3_64_intdigest(DIGITS.sub(b"0", b" ".join(line.lower().split()))) - (1 << 63)
 
 
-def measures(text: str | None) -> tuple[int, int, int, int, int, list[dict]]:
-    """Words, their characters, symbols, repeated lines, words in repeated runs; then the lines that count for the host."""
+def measures(text: str | None) -> tuple[int, int, int, int, int, list[int], list[dict]]:
+    """Words, their characters, symbols, repeated lines, words in repeated runs; smallest line hashes; the lines that count for the host."""
     text = text or ""
     words = text.encode().split()
     lines = [line for line in text.encode().split(b"\n") if line.split()]
     chars = len(text) - sum(map(text.count, SPACES))
+    codes = list(map(line_hash, lines))
     counted: dict[int, int] = {}
-    for line in lines:
+    for line, code in zip(lines, codes):
         if (size := len(line.split())) >= MIN_LINE_WORDS:
-            code = line_hash(line)
             counted[code] = counted.get(code, 0) + size
-    least = sorted(counted)[:2]
-    found = [
-        {"line": code, "family": next((c for c in least if c != code), 0), "words": size} for code, size in counted.items()
-    ]
-    return len(words), chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(words), found
+    found = [{"line": code, "words": size} for code, size in counted.items()]
+    repeated = len(lines) - len(set(lines))
+    return len(words), chars, sum(map(text.count, SYMBOLS)), repeated, repeated_words(words), sorted(set(codes))[:SKETCH], found
 
 
 def measure_documents(df: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Columns ``keep``, the five counts of every whole text, and ``lines`` (line, family, words)."""
+    """Columns ``keep``, the five counts of every whole text, ``sketch`` (its smallest line hashes) and ``lines`` (line, words)."""
 
     def make() -> Callable[[list], list]:
         return lambda texts: list(map(list, zip(*map(measures, texts))))
 
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    line = StructType([StructField(n, LongType()) for n in ("line", "family", "words")])
-    schema = StructType([StructField(n, LongType()) for n in names] + [StructField("lines", ArrayType(line))])
+    line = StructType([StructField(n, LongType()) for n in ("line", "words")])
+    arrays = [StructField("sketch", ArrayType(LongType())), StructField("lines", ArrayType(line))]
+    schema = StructType([StructField(n, LongType()) for n in names] + arrays)
     return map_texts(df, text_col, list(keep), schema, make)
 
 
@@ -94,6 +99,25 @@ def text_key(text_col: str):
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
 
 
+def frequent_lines(rows: DataFrame, held: DataFrame, max_documents: int) -> DataFrame:
+    """Lines (``__host``, ``line``) of more than ``max_documents`` documents, copies of one document not counted.
+
+    ``held`` has the lines that more than so many texts hold, by text; ``rows`` the measures.
+    """
+    shared = held.groupBy("__host", "__key").agg(F.sum("words").alias("shared_words"), F.collect_set("line").alias("shared"))
+    texts = rows.groupBy("__host", "__key").agg(F.first("n_words").alias("n_words"), F.first("sketch").alias("sketch"))
+    own = 1 - F.col("shared_words") / F.col("n_words")
+    part = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (own - COPY_PART) / (WHOLE_PART - COPY_PART)))
+    family = F.coalesce(F.array_min(F.array_except("sketch", "shared")), F.col("__key.a"))
+    return (
+        shared.join(texts, ["__host", "__key"])
+        .select("__host", family.alias("family"), part.alias("part"), F.explode("shared").alias("line"))
+        .groupBy("__host", "line", "family").agg(F.max("part").alias("part"))
+        .groupBy("__host", "line").agg(F.sum("part").alias("documents"))
+        .where(F.col("documents") > max_documents).select("__host", "line")
+    )
+
+
 def judge_documents(
     df: DataFrame, text_col: str = "text", host_col: str = "source", keep: tuple[str, ...] = ("doc_id",), max_documents: int = MAX_DOCUMENTS
 ) -> DataFrame:
@@ -110,18 +134,15 @@ def judge_documents(
     rows = written_table(measure_documents(rows, text_col, (*keep, "__host", "__key")))
     texts = rows.groupBy("__host", "__key").agg(F.first("lines").alias("lines"))
     lines = texts.select("__host", "__key", F.inline("lines"))
-    frequent = (
-        lines.groupBy("__host", "line", "family").agg(F.lit(1).alias("one"))
-        .groupBy("__host", "line").agg(F.count("*").alias("documents"))
-        .where(F.col("documents") > max_documents).select("__host", "line")
-    )
-    removed = lines.join(frequent, ["__host", "line"]).groupBy("__host", "__key").agg(
+    common = lines.groupBy("__host", "line").agg(F.count("*").alias("texts")).where(F.col("texts") > max_documents)
+    held = written_table(lines.join(common.select("__host", "line"), ["__host", "line"]))
+    removed = held.join(frequent_lines(rows, held, max_documents), ["__host", "line"]).groupBy("__host", "__key").agg(
         F.sum("words").alias("removed_words"), F.collect_set("line").alias("removed_lines")
     )
     left = F.col("n_words") - F.col("removed_words")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (
-        rows.drop("lines").join(removed, ["__host", "__key"], "left")
+        rows.drop("lines", "sketch").join(removed, ["__host", "__key"], "left")
         .withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (2 * left >= F.col("n_words")))

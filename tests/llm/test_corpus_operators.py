@@ -155,6 +155,17 @@ def test_lines_that_a_host_repeats_go_and_copies_do_not_count(spark):
     assert all(kept[i] == t for i, t, _ in rows if i >= 200)
 
 
+def test_notices_on_pages_with_few_long_lines_are_found(spark):
+    rng = random.Random(9)
+    line = lambda n: " ".join("".join(rng.choices("abcdefgh", k=8)) for _ in range(n))
+    notices = ["this notice stands on every page of the host", "another notice stands below it on every page", "and a third one closes each page there"]
+    rows = [(i, "\n".join([notices[0], *(line(3) for _ in range(5))]), "short") for i in range(30)]
+    rows += [(100 + i, "\n".join([line(30), *notices]), "three") for i in range(30)]
+    kept = {r.doc_id: r.text for r in apply_quality_rules(spark.createDataFrame(rows, DOCUMENT)).collect()}
+    assert {i: kept.get(i) for i in range(30)} == {i: t.split("\n", 1)[1] for i, t, _ in rows[:30]}
+    assert {i: kept.get(i) for i in range(100, 130)} == {i: t.split("\n")[0] for i, t, _ in rows[30:]}
+
+
 def test_mixing_reaches_its_targets_and_loses_no_row(spark):
     sizes = {"big": 4000, "mid": 400, "small": 40, None: 300}
     rows, i = [], 0
