@@ -6,6 +6,9 @@ limit are removed; a document that keeps too little is rejected. Copies of one d
 also share their lines, but say nothing about the host's layout. So a text counts by what
 it holds beside the lines that many texts share, and texts that agree in the smallest hash
 of their other lines, as copies and edited copies mostly do, count as one.
+
+Menus have a few words to a line. Such short lines count where they stand next to each
+other; a single one between longer lines is more often part of the text, and stays.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ SPACES = " \t\n\v\f\r"
 RUN = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-#: Documents of a host that may hold the same line; words that a line needs to be counted.
+#: Documents of a host that may hold the same line; words that a line needs to be counted without a short neighbour.
 MAX_DOCUMENTS = 20
 MIN_LINE_WORDS = 5
 #: Smallest line hashes kept of each text, to find one that few other texts share.
@@ -36,6 +39,7 @@ SKETCH = 16
 #: copy and does not count, from the second on it counts as a whole document.
 COPY_PART, WHOLE_PART = 0.1, 0.4
 DIGITS = re.compile(rb"[0-9]+")
+LETTER = re.compile(rb"[0-9A-Za-z\x80-\xff]")
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -64,6 +68,18 @@ def line_hash(line: bytes) -> int:
     return xxhash.xxh3_64_intdigest(DIGITS.sub(b"0", b" ".join(line.lower().split()))) - (1 << 63)
 
 
+def counted_words(lines: list[bytes]) -> list[int]:
+    """Words of each line that counts for the host, 0 for the others; blank lines don't part neighbours."""
+    sizes = [len(line.split()) for line in lines]
+    filled = [i for i, size in enumerate(sizes) if size]
+    short = [sizes[i] < MIN_LINE_WORDS and LETTER.search(lines[i]) is not None for i in filled]
+    beside = [a or b for a, b in zip([False, *short], [*short[1:], False])]
+    for i, is_short, near in zip(filled, short, beside):
+        if sizes[i] < MIN_LINE_WORDS and not (is_short and near):
+            sizes[i] = 0
+    return sizes
+
+
 def measures(text: str | None) -> tuple[int, int, int, int, int, list[int], list[dict]]:
     """Words, their characters, symbols, repeated lines, words in repeated runs; smallest line hashes; the lines that count for the host."""
     text = text or ""
@@ -72,8 +88,8 @@ def measures(text: str | None) -> tuple[int, int, int, int, int, list[int], list
     chars = len(text) - sum(map(text.count, SPACES))
     codes = list(map(line_hash, lines))
     counted: dict[int, int] = {}
-    for line, code in zip(lines, codes):
-        if (size := len(line.split())) >= MIN_LINE_WORDS:
+    for size, code in zip(counted_words(lines), codes):
+        if size:
             counted[code] = counted.get(code, 0) + size
     found = [{"line": code, "words": size} for code, size in counted.items()]
     repeated = len(lines) - len(set(lines))
@@ -155,9 +171,10 @@ def judge_documents(
 
 def drop_lines(text: str, hashes: set[int]) -> str:
     """The text without the lines of these hashes."""
+    lines = text.split("\n")
+    coded = [line.encode() for line in lines]
     return "\n".join(
-        line for line in text.split("\n")
-        if len(line.encode().split()) < MIN_LINE_WORDS or line_hash(line.encode()) not in hashes
+        line for line, code, size in zip(lines, coded, counted_words(coded)) if not size or line_hash(code) not in hashes
     )
 
 

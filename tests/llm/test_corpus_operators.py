@@ -166,6 +166,19 @@ def test_notices_on_pages_with_few_long_lines_are_found(spark):
     assert {i: kept.get(i) for i in range(100, 130)} == {i: t.split("\n")[0] for i, t, _ in rows[30:]}
 
 
+def test_menus_with_one_entry_to_a_line_go(spark):
+    rng = random.Random(10)
+    line = lambda n: " ".join("".join(rng.choices("abcdefgh", k=8)) for _ in range(n))
+    menu = ["Home", "About us", "", "Contact", *(f"{name} pages" for name in ("Red", "Green", "Blue", "Grey", "Pink", "Teal", "Gold", "Black"))]
+    bodies = [f"{line(30)}\nIndeed.\n{line(30)}" for _ in range(30)]
+    rows = [(i, "\n".join([line(2), *menu, body]), "host") for i, body in enumerate(bodies)]
+    rows += [(100, "\n".join([*menu, line(3)]), "host")]
+    kept = {r.doc_id: r.text for r in apply_quality_rules(spark.createDataFrame(rows, DOCUMENT)).collect()}
+    assert kept == {i: "\n".join([rows[i][1].split("\n")[0], "", body]) for i, body in enumerate(bodies)}
+    judged = {r.doc_id: r for r in judge_documents(spark.createDataFrame(rows, DOCUMENT)).collect()}
+    assert (judged[100].base_failed, judged[100].kept, judged[100].removed_words) == (False, False, 20)
+
+
 def test_mixing_reaches_its_targets_and_loses_no_row(spark):
     sizes = {"big": 4000, "mid": 400, "small": 40, None: 300}
     rows, i = [], 0
