@@ -4,11 +4,13 @@ Words that occur once in both the text and the template are anchors. The longest
 sequence of anchors in the same order on both sides is kept, and the gaps between them
 are aligned in the same way. The part of the template that finds its word is the
 coverage. A notice may stand anywhere in a long text and more than once: only places
-around a template's telling words are aligned, each on its own.
+around a template's telling words are aligned, each on its own. Short notices differ from
+each other in the word that names the licence, so that word must be among the matches.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections.abc import Callable
@@ -32,6 +34,7 @@ TEMPLATES = {
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ),
     "BSD": (
+        "Released under the BSD License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ),
@@ -40,12 +43,23 @@ TEMPLATES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation",
     ),
-    "CC-BY-NC": (
-        "Licensed under CC BY-NC",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial International License",
-    ),
-    "CC-BY": ("This work is licensed under a Creative Commons Attribution International License",),
+    **{
+        f"CC-{short}": (
+            f"Licensed under CC {short}",
+            f"This work is licensed under a Creative Commons {long} International License",
+        )
+        for short, long in (
+            ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+            ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+            ("BY-NC", "Attribution-NonCommercial"),
+            ("BY-SA", "Attribution-ShareAlike"),
+            ("BY-ND", "Attribution-NoDerivatives"),
+            ("BY", "Attribution"),
+        )
+    },
 }
+#: Words that name a licence, rare ones first. A notice must match all that its template holds, and is searched for by the first.
+NAMING = tuple("gnu bsd apache cc mit noncommercial sharealike noderivatives attribution nc sa nd general 2".split())
 WORD = re.compile(r"[^\W_]+")
 #: Least part of a template that a notice must cover.
 COVERAGE = 0.8
@@ -101,13 +115,18 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
 
 
 class Finder:
-    def __init__(self, templates: dict[str, tuple[str, ...]] = TEMPLATES, coverage: float = COVERAGE):
-        self.coverage = coverage
+    def __init__(self, templates: dict[str, tuple[str, ...]] = TEMPLATES, coverage: float = COVERAGE, naming: tuple[str, ...] = NAMING):
         self.templates = [(name, [w.lower() for w in WORD.findall(t)]) for name, forms in templates.items() for t in forms]
+        self.names = [[n for n in naming if n in words] for _, words in self.templates]
+        # rounded, as 0.8 * 5 and the like may come out a little above the whole number
+        self.needed = [math.ceil(round(coverage * len(words), 9)) for _, words in self.templates]
         self.first: dict[str, list[int]] = {}
-        # a notice that covers enough of a template holds one of these words: too few others are left
+        # a notice that covers enough of a template holds its naming word, or else one of these words: too few others are left
         for i, (_, words) in enumerate(self.templates):
-            spare = int(len(words) * (1 - coverage))
+            if self.names[i]:
+                self.first.setdefault(self.names[i][0], []).append(i)
+                continue
+            spare = len(words) - self.needed[i]
             rare = sorted(set(words), key=lambda w: (sum(w in t for _, t in self.templates), -len(w), w))
             missed = 0
             for word in rare:
@@ -115,11 +134,22 @@ class Finder:
                 missed += words.count(word)
                 if missed > spare:
                     break
+        self.whole = {w: re.compile(rf"{w}(?<![^\W_]{w})(?![^\W_])") for w in self.first}
+
+    def matches(self, words: list[str], at: int, start: int, end: int, i: int) -> list[tuple[int, int]]:
+        """Matched pairs between template ``i`` and the words from start to end; a naming word at ``at`` is one of them."""
+        template = self.templates[i][1]
+        if not self.names[i] or template.count(words[at]) > 1:
+            return [(start + a, c) for a, c in align(words[start:end], template)]
+        place = template.index(words[at])
+        before = align(words[start:at], template[:place])
+        after = align(words[at + 1 : end], template[place + 1 :])
+        return [*((start + a, c) for a, c in before), (at, place), *((at + 1 + a, place + 1 + c) for a, c in after)]
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """(licence, coverage, start, end) of each notice, by position; of notices that overlap, the longest match."""
         lowered = text.lower()
-        if not any(word in lowered for word in self.first):
+        if not any(word in lowered and whole.search(lowered) for word, whole in self.whole.items()):
             return []
         tokens = list(WORD.finditer(text))
         words = [t[0].lower() for t in tokens]
@@ -135,9 +165,9 @@ class Finder:
                 if at < done:
                     continue
                 start, end = max(0, at - len(template), done), min(len(words), at + len(template) + 1)
-                pairs = align(words[start:end], template)
-                if len(pairs) >= self.coverage * len(template):
-                    a, b = start + pairs[0][0], start + pairs[-1][0]
+                pairs = self.matches(words, at, start, end, i)
+                if len(pairs) >= self.needed[i] and {template[c] for _, c in pairs}.issuperset(self.names[i]):
+                    a, b = pairs[0][0], pairs[-1][0]
                     found.append((len(pairs), name, len(pairs) / len(template), tokens[a].start(), tokens[b].end()))
                     done = b + 1
         kept: list[tuple[str, float, int, int]] = []
