@@ -2,8 +2,9 @@
 
 Beside three fixed patterns, every long run of key characters is a candidate. A window
 slides over it and keeps the count of each character, so that one step changes two
-counts and the Shannon entropy follows without counting again. Runs of windows above
-the limit of their character class are reported, unless the allow-list names them.
+counts and the Shannon entropy follows without counting again. Where a window is above
+the limit of its character class, the whole key around it is reported, unless the
+allow-list names it: parts of a key can lie below the limit by chance.
 """
 
 from __future__ import annotations
@@ -33,8 +34,17 @@ ASSIGNED_CHARS = 12
 WINDOW = 20
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}")
 #: Least entropy of a window, in bits a character, by character class. Random windows of
-#: 20 lie near 3.4 (hexadecimal digits) and 4.1 (letters and digits); words lie lower.
-CLASSES = (("random_hex", re.compile(rf"[0-9A-Fa-f]{{{WINDOW},}}"), 3.0), ("random", CANDIDATE, 3.8))
+#: 20 lie near 3.4 (hexadecimal digits), 3.8 (digits and letters of one case; one in a
+#: hundred below 3.3) and 4.0 (letters and digits); words lie lower.
+CLASSES = (
+    ("random_hex", re.compile(rf"[0-9A-Fa-f]{{{WINDOW},}}"), 3.0),
+    ("random", re.compile(rf"(?![a-z]+[0-9]+(?![a-z0-9]))[a-z0-9]{{{WINDOW},}}"), 3.3),  # but no word with a number
+    ("random", re.compile(rf"(?![A-Z]+[0-9]+(?![A-Z0-9]))[A-Z0-9]{{{WINDOW},}}"), 3.3),
+    ("random", CANDIDATE, 3.8),
+)
+#: Between the marks of a candidate: a piece, and pieces that are words or short numbers and no part of a key.
+PIECE = re.compile(r"[A-Za-z0-9]+=*")
+PLAIN = re.compile(r"[A-Z]?[a-z]{3,}[0-9]{0,4}=*|[A-Za-z]?[0-9]{1,4}=*")
 #: Strings that look random and are none, matched from their start.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUID
@@ -79,6 +89,18 @@ def mixed(text: str) -> bool:
     return any(c.isdigit() for c in text) and any(c.isalpha() for c in text)
 
 
+def whole_key(text: str, bounds: tuple[int, int], start: int, end: int) -> tuple[int, int]:
+    """The stretch from start to end, with the rest of its pieces and those beside it within the bounds, up to a plain one."""
+    pieces = list(PIECE.finditer(text, *bounds))
+    inside = [i for i, p in enumerate(pieces) if p.start() < end and start < p.end()]
+    first, last = inside[0], inside[-1]
+    while first > 0 and not PLAIN.fullmatch(pieces[first - 1][0]):
+        first -= 1
+    while last + 1 < len(pieces) and not PLAIN.fullmatch(pieces[last + 1][0]):
+        last += 1
+    return min(start, pieces[first].start()), max(end, pieces[last].end())
+
+
 class Scanner:
     def __init__(self, allowed: tuple[str, ...] = ALLOWED):
         self.allowed = re.compile("|".join(f"(?:{a})" for a in allowed).replace("(?i)", "") or "(?!)", re.IGNORECASE)
@@ -100,9 +122,12 @@ class Scanner:
             for kind, characters, limit in CLASSES:
                 for part in characters.finditer(text, *candidate.span()):
                     for start, end in random_spans(part[0], limit):
-                        span = part.start() + start, part.start() + end
-                        if mixed(text[slice(*span)]) and not any(s < span[1] and span[0] < e for _, s, e in found):
-                            found.append((kind, *span))
+                        a, b = part.start() + start, part.start() + end
+                        if mixed(text[a:b]) and not any(s < b and a < e for _, s, e in found):
+                            left = max((e for _, _, e in found if e <= a), default=0)
+                            right = min((s for _, s, _ in found if s >= b), default=len(text))
+                            first, last = whole_key(text, candidate.span(), a, b)
+                            found.append((kind, max(first, left), min(last, right)))
         return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
 
