@@ -12,7 +12,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,11 @@ from billflow.llm.quality import text_key
 from billflow.llm.textbatch import map_texts
 from billflow.session import written_table
 
-BANDS, ROWS = 21, 6
-SAMPLES = BANDS * ROWS
+#: Samples of a band, and the chance that two texts just alike enough share no band.
+ROWS = 6
+MISSED = 5e-5
+#: Samples in the sketch.
+SAMPLES = 126
 SKETCH_BITS = 1024
 #: Texts less similar than this to their bucket's smallest id are also grouped among themselves.
 FAR = 0.5
@@ -37,8 +42,18 @@ MARGIN = 0.15
 BLOCK = 256
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-ODD = np.random.default_rng(11).integers(0, 1 << 63, (SAMPLES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-PLACES = np.arange(SAMPLES, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def bands_for(percent: int) -> int:
+    """Number of bands, so that texts with this similarity are missed with a chance of at most ``MISSED``."""
+    return max(1, math.ceil(math.log(MISSED) / math.log1p(-min((max(percent, 1) / 100) ** ROWS, 1 - MISSED))))
+
+
+@lru_cache
+def factors(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """An odd factor for each hash function, and a number that tells its samples from the others'."""
+    odd = np.random.default_rng(11).integers(0, 1 << 63, (count, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    return odd, np.arange(count, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def mixed(codes: np.ndarray) -> np.ndarray:
@@ -60,22 +75,23 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(mixed(runs))
 
 
-def samples(codes: np.ndarray) -> np.ndarray:
+def samples(codes: np.ndarray, odd: np.ndarray) -> np.ndarray:
     """The smallest value of each hash function over the set."""
-    least = np.full(SAMPLES, ~np.uint64(0))
+    least = np.full(len(odd), ~np.uint64(0))
     for i in range(0, len(codes), 512):
-        np.minimum(least, (codes[None, i : i + 512] * ODD).min(axis=1), out=least)
+        np.minimum(least, (codes[None, i : i + 512] * odd).min(axis=1), out=least)
     return least
 
 
-def signature(text: str | None, size: int) -> tuple[int, bytes | None, list[int] | None, bytes | None]:
+def signature(text: str | None, size: int, n_bands: int) -> tuple[int, bytes | None, list[int] | None, bytes | None]:
     """Set size, digest of the set, bucket of each band, and odd sketch; empty sets have only a size."""
     codes = shingles(text, size)
     if not len(codes):
         return 0, None, None, None
-    least = mixed(samples(codes) + PLACES)
-    bands = mixed((least.reshape(BANDS, ROWS) * ODD[:ROWS, 0]).sum(axis=1, dtype=np.uint64))
-    sketch = np.packbits(np.bincount((least % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) % 2 == 1)
+    odd, places = factors(max(SAMPLES, n_bands * ROWS))
+    least = mixed(samples(codes, odd) + places)
+    bands = mixed((least[: n_bands * ROWS].reshape(n_bands, ROWS) * odd[:ROWS, 0]).sum(axis=1, dtype=np.uint64))
+    sketch = np.packbits(np.bincount((least[:SAMPLES] % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) % 2 == 1)
     return len(codes), xxhash.xxh3_128_digest(codes.tobytes()), bands.view(np.int64).tolist(), sketch.tobytes()
 
 
@@ -194,7 +210,8 @@ def near_duplicate_groups(
         StructField("bands", ArrayType(LongType())), StructField("sketch", BinaryType()),
     ])
     keyed = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), text_key(text_col).alias("key"))
-    signed = map_texts(keyed, "text", ["id", "key"], schema, lambda: lambda texts: list(map(list, zip(*(signature(t, words) for t in texts)))))
+    n_bands = bands_for(percent)
+    signed = map_texts(keyed, "text", ["id", "key"], schema, lambda: lambda texts: list(map(list, zip(*(signature(t, words, n_bands) for t in texts)))))
     signed = written_table(signed)
 
     # a sketch as 64-bit numbers, which the engine can compare without Python

@@ -104,6 +104,17 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, words, percent):
     assert {i: r.component_id for i, r in found.items()} == components_of(range(len(texts)), links)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_texts_just_alike_enough_share_a_bucket(percent):
+    missed = 0
+    for i in range(5000):
+        shared, own = [f"s{i}x{k}" for k in range(percent)], (100 - percent) // 2
+        texts = [" ".join([*shared, *(f"{side}{i}x{k}" for k in range(own))]) for side in "ab"]
+        a, b = (set(near.signature(text, 1, near.bands_for(percent))[2]) for text in texts)
+        missed += a.isdisjoint(b)
+    assert missed <= 2
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(2, text, "a"), (1, text + " more", "b"), (1, text + " more", "b"), (3, "alone " + text[::-1], "a"), (None, text, "a"), (4, None, "a")]
