@@ -18,6 +18,7 @@ from billflow.llm.near_duplicates import near_duplicate_groups
 from billflow.llm.quality import judge_documents
 from billflow.llm.sampling import held_out
 from billflow.llm.secret_scan import secret_digests
+from billflow.llm.token_alignment import align_tokens
 from billflow.llm.token_counts import count_tokens
 from billflow.llm.toxicity import score_toxicity, train_toxicity_model
 from billflow.llm.vectors import link_vectors
@@ -25,6 +26,7 @@ from billflow.sources.tables import table_path
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 #: Tokens that fit into one training sequence.
 SEQUENCE = 1024
 
@@ -96,3 +98,8 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train_toxicity_model(documents, labels.where(~held_out()))
     scored = score_toxicity(documents.withColumn("held_out", held_out()), model, keep=("doc_id", "held_out"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte vocabulary and of a piece vocabulary lie over each document."""
+    return align_tokens(table(spark, tables_dir, "documents"), tokenizer_file(TOKENIZER), tokenizer_file(PIECES))
