@@ -26,6 +26,10 @@ def paragraphs(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0))
 
 
+def paragraph_hashes(text: Column) -> Column:
+    return F.transform(paragraphs(text), lambda p: F.xxhash64(p))
+
+
 def with_tree(df: DataFrame, text_col: str, name: str) -> DataFrame:
     """Add the text's tree as column ``name``: a struct of ``root`` and ``sections``.
 
@@ -33,11 +37,16 @@ def with_tree(df: DataFrame, text_col: str, name: str) -> DataFrame:
     ``first`` (number of its first paragraph, from 0) and ``paragraphs`` (their hashes).
     A null or empty text has no sections. One row per input row.
     """
-    leaves, ends, parts = (f"__{name}_{part}" for part in ("leaves", "ends", "parts"))
+    hashes = f"__{name}_hashes"
+    return with_tree_of(df.withColumn(hashes, paragraph_hashes(F.col(text_col))), hashes, name).drop(hashes)
+
+
+def with_tree_of(df: DataFrame, leaves: str, name: str) -> DataFrame:
+    """Add the tree over a column of ``paragraph_hashes``, which take less room to store or move than the tree."""
+    ends, parts = f"__{name}_ends", f"__{name}_parts"
     # separate steps: each array is computed once, not again for every element of the next
-    hashed = df.withColumn(leaves, F.transform(paragraphs(F.col(text_col)), lambda p: F.xxhash64(p)))
     closing = lambda h, i: F.when((F.pmod(h, F.lit(SECTION)) == 0) | (i == F.size(leaves) - 1), i + 1)
-    ended = hashed.withColumn(ends, F.filter(F.transform(leaves, closing), lambda e: e.isNotNull()))
+    ended = df.withColumn(ends, F.filter(F.transform(leaves, closing), lambda e: e.isNotNull()))
     begin = lambda i: F.when(i == 0, 0).otherwise(F.get(ends, i - 1))
     part = lambda e, i: F.struct(begin(i).alias("first"), F.slice(leaves, begin(i) + 1, e - begin(i)).alias("paragraphs"))
     cut = ended.withColumn(parts, F.transform(ends, part))
@@ -46,7 +55,7 @@ def with_tree(df: DataFrame, text_col: str, name: str) -> DataFrame:
     )
     cut = cut.withColumn(parts, F.transform(parts, section))
     root = F.sha2(F.array_join(F.transform(parts, lambda s: s["hash"]), ","), 256)
-    return cut.withColumn(name, F.struct(root.alias("root"), F.col(parts).alias("sections"))).drop(leaves, ends, parts)
+    return cut.withColumn(name, F.struct(root.alias("root"), F.col(parts).alias("sections"))).drop(ends, parts)
 
 
 def leaves_of(tree: Column) -> Column:
