@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 # overflow its stack.
 RECORD_PATTERN = r'(?:(?<![^,\r\n])"(?:[^"]++|"")*+"?|[^,\r\n]++|,)++'
 
+# The first record and, if there is one, the second.
+FIRST_RECORDS = rf"^[\r\n]*+({RECORD_PATTERN})(?:[\r\n]++({RECORD_PATTERN}))?"
+
 # One field, matched after a leading comma (the record is prefixed with one), so a
 # match is never empty and empty fields are kept.
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'

@@ -21,13 +21,13 @@ def monthly_charges_by_client(facts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("controlno").alias("control_numbers"),
         F.count_distinct("trackingnumber").alias("shipments"),
-        F.sum(F.col("chargeamount").cast(MONEY)).alias("charge_total"),
-        F.sum(F.col("billednetfreightcharge").cast(MONEY)).alias("net_freight_total"),
+        exact_total("chargeamount").alias("charge_total"),
+        exact_total("billednetfreightcharge").alias("net_freight_total"),
     )
     return g.select(
         F.col("childid").cast("int"), "invoice_month", F.col("lines").cast("bigint"),
         F.col("control_numbers").cast("bigint"), F.col("shipments").cast("bigint"),
-        F.col("charge_total").cast("decimal(28,4)"), F.col("net_freight_total").cast("decimal(28,4)"),
+        F.col("charge_total").try_cast(MONEY), F.col("net_freight_total").try_cast(MONEY),
     )
 
 
@@ -39,14 +39,14 @@ def top_accounts_by_charge(facts: DataFrame, k: int = 10) -> DataFrame:
     task.
     """
     per_account = facts.groupBy("childid", "accountnumber").agg(
-        F.coalesce(F.sum(F.col("chargeamount").cast(MONEY)), F.lit(0).cast(MONEY)).alias("total"),
+        F.when(F.count("chargeamount") == 0, 0).otherwise(exact_total("chargeamount")).alias("total"),
         F.count(F.lit(1)).alias("lines"),
     )
     w = Window.partitionBy("childid").orderBy(F.col("total").desc(), F.col("accountnumber").asc_nulls_last())
     ranked = per_account.withColumn("account_rank", F.row_number().over(w)).where(F.col("account_rank") <= k)
     return ranked.select(
         F.col("childid").cast("int"), F.col("account_rank").cast("int"), "accountnumber",
-        F.col("total").cast("decimal(28,4)"), F.col("lines").cast("bigint"),
+        F.col("total").try_cast(MONEY), F.col("lines").cast("bigint"),
     )
 
 

@@ -32,7 +32,7 @@ def reconcile_loads(ledger: DataFrame, facts: DataFrame) -> DataFrame:
     led = ledger_by_controlno(ledger)
     loaded = facts.where(F.col("controlno").isNotNull()).groupBy("controlno").agg(
         F.count(F.lit(1)).alias("loaded_rows"),
-        F.sum(F.col("chargeamount").cast(MONEY)).alias("charge_total"),
+        exact_total("chargeamount").alias("charge_total"),
     )
     j = led.withColumn("_in_ledger", F.lit(True)).join(loaded, "controlno", "full")
     loaded_rows = F.coalesce(F.col("loaded_rows"), F.lit(0)).cast("bigint")
@@ -45,7 +45,7 @@ def reconcile_loads(ledger: DataFrame, facts: DataFrame) -> DataFrame:
     return j.select(
         F.col("controlno").cast("bigint"), F.col("clientid").cast("int"), "filename",
         F.col("recordcount").cast("bigint"), loaded_rows.alias("loaded_rows"),
-        F.col("charge_total").cast("decimal(28,4)"), status.alias("status"),
+        F.col("charge_total").try_cast(MONEY), status.alias("status"),
     )
 
 
@@ -185,6 +185,21 @@ def file_versions(landing: DataFrame) -> DataFrame:
     )
 
 
+def name_collisions(ledger: DataFrame, files: DataFrame) -> DataFrame:
+    """Pairs of a client's file names that a case-insensitive database takes for one.
+
+    files: ``clientid`` and ``file_name`` of current landing files. Names are compared
+    letter by letter in lower case, without trailing spaces.
+    """
+    known = ledger.select("clientid", F.col("filename").alias("name"), F.lit(True).alias("in_ledger"))
+    names = known.unionByName(files.select("clientid", F.col("file_name").alias("name"), F.lit(False).alias("in_ledger")))
+    names = names.where(F.col("name").isNotNull()).groupBy("clientid", "name").agg(F.max("in_ledger").alias("in_ledger"))
+    names = names.withColumn("key", F.collate(F.col("name"), "UTF8_LCASE_RTRIM"))
+    side = lambda s: names.select("clientid", "key", F.col("name").alias(f"name_{s}"), F.col("in_ledger").alias(f"in_ledger_{s}"))
+    pairs = side("a").join(side("b"), ["clientid", "key"]).where(F.col("name_a") < F.col("name_b"))
+    return pairs.select(F.col("clientid").cast("int"), "name_a", "name_b", "in_ledger_a", "in_ledger_b")
+
+
 def late_arrivals(landing: DataFrame, max_lag_seconds: int = 24 * 3600) -> DataFrame:
     """Distinct listings whose listing time exceeds the modification time by more than max_lag."""
     d = landing.select("path", "modified_at", "listed_at").distinct()

@@ -59,17 +59,15 @@ def first_record_keys(parsed: DataFrame) -> DataFrame:
     """Add first_controlno_text, first_childid_text, first_carrier_text and their converted forms."""
     first = F.get(F.col("body"), 0)
     idx = index_columns()
-    return (
-        parsed.withColumn("first_controlno_text", field(first, idx["controlno"]))
-        .withColumn("first_childid_text", field(first, idx["childid"]))
-        .withColumn("first_carrier_text", field(first, idx["carrier"]))
-        .withColumn("first_controlno", cast_key(F.col("first_controlno_text")))
-        .withColumn("first_childid", cast_key(F.col("first_childid_text")).try_cast("int"))
-        .withColumn("first_carrier", normalize_carrier(F.col("first_carrier_text")))
-    )
+    texts = parsed.withColumns({f"first_{c}_text": field(first, idx[c]) for c in GATE_COLUMNS})
+    return texts.withColumns({
+        "first_controlno": cast_key(F.col("first_controlno_text")),
+        "first_childid": cast_key(F.col("first_childid_text")).try_cast("int"),
+        "first_carrier": normalize_carrier(F.col("first_carrier_text")),
+    })
 
 
-def _has_all(names: Column, columns: list[str]) -> Column:
+def has_all(names: Column, columns: list[str]) -> Column:
     return F.coalesce(F.size(F.array_except(F.array(*[F.lit(c) for c in columns]), names)) == 0, F.lit(False))
 
 
@@ -82,7 +80,7 @@ SUMMARY_COLUMNS = [
 
 def blob_summary(parsed: DataFrame) -> DataFrame:
     """One row per parsed staged blob without its records: header names, counts and first-record keys."""
-    p = first_record_keys(parsed).withColumn("has_fact_columns", _has_all(F.col("names"), FACT_COLUMNS))
+    p = first_record_keys(parsed).withColumn("has_fact_columns", has_all(F.col("names"), FACT_COLUMNS))
     return p.select(*SUMMARY_COLUMNS).dropDuplicates()
 
 
@@ -100,6 +98,39 @@ def record_quality(parsed: DataFrame) -> DataFrame:
     )
 
 
+def gate_blobs(
+    staged: DataFrame, ledger: DataFrame, facts: DataFrame, carrier: str = DEFAULT_CARRIER,
+    client_ids: Iterable[int] = DEFAULT_CLIENT_IDS, tokens: Iterable[str] = DEFAULT_EXCLUDED_TOKENS,
+    claimed: DataFrame | None = None, parsed: DataFrame | None = None,
+) -> DataFrame:
+    """One row per staged blob with what its name, header and first record decide.
+
+    No record is typed. Parameters as for ``load_manifest``.
+    """
+    client_ids, tokens = [int(i) for i in client_ids], tuple(tokens)
+    p = blob_summary(parse_staged(staged, tokens) if parsed is None else parsed)
+    ledger_names = ledger.select(F.col("filename").alias("_ledger_name")).distinct()
+    p = p.join(ledger_names, p.blob_name == ledger_names._ledger_name, "left")
+    gate = (F.col("first_carrier") == F.lit(carrier)) & F.col("first_childid").isin(*client_ids)
+    p = p.withColumns({
+        "csv": is_csv_name(F.col("blob_name")), "excluded": excluded_name(F.col("blob_name"), tokens),
+        "in_ledger": F.col("_ledger_name").isNotNull(),
+        "has_records": F.coalesce((F.col("records") > 0) & ~F.col("rejected"), F.lit(False)),
+        "has_gate_columns": has_all(F.col("names"), GATE_COLUMNS), "gate_pass": F.coalesce(gate, F.lit(False)),
+    }).drop("_ledger_name")
+    p = p.withColumn(
+        "passes_gate",
+        F.col("csv") & ~F.col("excluded") & ~F.col("in_ledger") & F.col("has_records")
+        & F.col("has_gate_columns") & F.col("gate_pass"),
+    )
+    loaded = facts.select(F.col("controlno").alias("_loaded_no"))
+    if claimed is not None:
+        loaded = loaded.unionByName(claimed.select(F.col("controlno").alias("_loaded_no")))
+    loaded = loaded.where(F.col("_loaded_no").isNotNull()).distinct()
+    p = p.join(loaded, p.first_controlno == loaded._loaded_no, "left")
+    return p.withColumn("already_loaded", F.col("_loaded_no").isNotNull()).drop("_loaded_no")
+
+
 def load_manifest(
     staged: DataFrame,
     ledger: DataFrame,
@@ -125,34 +156,8 @@ def load_manifest(
     Names, first records and loaded numbers come first. Only blobs that may still load have
     all their records typed.
     """
-    client_ids = [int(i) for i in client_ids]
     tokens = tuple(tokens)
-    p = blob_summary(parse_staged(staged, tokens) if parsed is None else parsed)
-    ledger_names = ledger.select(F.col("filename").alias("_ledger_name")).distinct()
-    p = p.join(ledger_names, p.blob_name == ledger_names._ledger_name, "left")
-    p = p.withColumn("csv", is_csv_name(F.col("blob_name")))
-    p = p.withColumn("excluded", excluded_name(F.col("blob_name"), tokens))
-    p = p.withColumn("in_ledger", F.col("_ledger_name").isNotNull()).drop("_ledger_name")
-    p = p.withColumn("has_records", F.coalesce((F.col("records") > 0) & ~F.col("rejected"), F.lit(False)))
-    p = p.withColumn("has_gate_columns", _has_all(F.col("names"), GATE_COLUMNS))
-    p = p.withColumn(
-        "gate_pass",
-        F.coalesce(
-            (F.col("first_carrier") == F.lit(carrier)) & F.col("first_childid").isin(*client_ids), F.lit(False)
-        ),
-    )
-    passes_gate = (
-        F.col("csv") & ~F.col("excluded") & ~F.col("in_ledger") & F.col("has_records")
-        & F.col("has_gate_columns") & F.col("gate_pass")
-    )
-    p = p.withColumn("passes_gate", passes_gate)
-    loaded = facts.select(F.col("controlno").alias("_loaded_no"))
-    if claimed is not None:
-        loaded = loaded.unionByName(claimed.select(F.col("controlno").alias("_loaded_no")))
-    loaded = loaded.where(F.col("_loaded_no").isNotNull()).distinct()
-    p = p.join(loaded, p.first_controlno == loaded._loaded_no, "left")
-    p = p.withColumn("already_loaded", F.col("_loaded_no").isNotNull()).drop("_loaded_no")
-    p = written_table(p)
+    p = written_table(gate_blobs(staged, ledger, facts, carrier, client_ids, tokens, claimed, parsed))
     open_blobs = p.where(F.col("passes_gate") & ~F.col("already_loaded")) if require_unloaded else p.where(F.col("passes_gate"))
     names = open_blobs.select("blob_name")
     if parsed is None:

@@ -69,7 +69,10 @@ def run_load(
     # numbers taken out of the fact table as double loads don't come back
     claimed = zones.load_log(spark).where(F.col("kind") == REMOVAL).select(F.col("replaces").alias("controlno"))
     if staged is not None:
-        claims = zones.read(spark, "claims", CLAIM_SCHEMA)
+        # a run that stopped before its commit has loaded nothing, whatever it claimed
+        committed = zones.load_log(spark).select(F.col("load_id").alias("run_id"), F.lit(True).alias("_committed")).distinct()
+        claims = zones.read(spark, "claims", CLAIM_SCHEMA).join(committed, "run_id", "left")
+        claims = claims.where(F.col("_committed") | (F.col("outcome") != "loaded"))
         earlier = claims.where(~F.col("batch").eqNullSafe(F.lit(batch)) | F.col("batch").isNull())
         claimed = claimed.unionByName(earlier.select("controlno"))
     done = written_table(loaded_before(spark, zones, blobs, t.ledger))

@@ -11,6 +11,8 @@ container and fact table of an earlier system) and appends to its own zones:
   it are invisible, so a load (or a repair replacing control numbers) becomes
   visible at once, when its single log row is written
 - ``removed``: copies of the lines that a removal of double loads hid
+- ``corrections``, ``corrected_staged``, ``corrected_raw`` and ``superseded``: what re-uploaded
+  files changed (``billflow.plans.corrections``), visible once the load log names it
 - ``dispositions`` and ``quarantine``: per-run outcomes
 
 ``state`` reads the starting tables together with the zones, giving the jobs the
@@ -38,6 +40,16 @@ LOAD_LOG_SCHEMA = T.StructType([
     T.StructField("replaces", T.LongType(), True),
 ])
 
+#: Kind of the load-log rows that make the correction of re-uploaded files visible.
+CORRECTION = "correction"
+
+CORRECTION_SCHEMA = T.StructType([
+    T.StructField("controlno", T.LongType(), True),
+    T.StructField("filehash", T.StringType(), True),
+    T.StructField("recordcount", T.LongType(), True),
+    T.StructField("load_id", T.StringType(), True),
+])
+
 STAGED_ZONE_SCHEMA = T.StructType(BLOB_SCHEMA.fields + [
     T.StructField("controlno", T.LongType(), True),
     T.StructField("clientid", T.IntegerType(), True),
@@ -138,12 +150,29 @@ def facts_view(spark: SparkSession, base_facts: DataFrame, zones: Zones) -> Data
     return j.where(keep).select(*FACT_COLUMNS)
 
 
+def corrected(spark: SparkSession, zones: Zones, ledger: DataFrame, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ledger and the staged container as committed corrections leave them."""
+    log = zones.load_log(spark).where(F.col("kind") == CORRECTION).select("load_id", "committed_at").distinct()
+    latest = zones.read(spark, "corrections", CORRECTION_SCHEMA).join(log, "load_id").groupBy("controlno").agg(
+        F.max_by(F.struct("filehash", "recordcount"), "committed_at").alias("_now")
+    )
+    now = lambda c: F.when(F.col("_now").isNotNull(), F.col(f"_now.{c}")).otherwise(F.col(c)).alias(c)
+    ledger = ledger.join(latest, "controlno", "left").select(*[now(c) if c in ("filehash", "recordcount") else c for c in LEDGER_COLUMNS])
+
+    names = T.StructType().add("blob_name", "string").add("load_id", "string")
+    older = zones.read(spark, "superseded", names).join(log, "load_id", "left_semi").select("blob_name").distinct()
+    copies = zones.read(spark, "corrected_staged", T.StructType([*BLOB_SCHEMA.fields, names["load_id"]])).join(log, "load_id", "left_semi")
+    return ledger, staged.unionByName(conform(copies, BLOB_SCHEMA)).join(older, "blob_name", "left_anti")
+
+
 def state(spark: SparkSession, base: InvoiceTables, zones: Zones) -> InvoiceTables:
     """The tables as the last run left them: the starting tables plus the zones."""
     ledger = base.ledger.unionByName(conform(zones.ledger(spark), LEDGER_SCHEMA))
     raw_zone = zones.raw(spark).select("blob_name", "length", "last_modified")
     raw = base.raw.unionByName(raw_zone)
     staged = base.staged.unionByName(conform(zones.staged(spark), BLOB_SCHEMA))
+    if path_exists(spark, zones.path("corrections")):
+        ledger, staged = corrected(spark, zones, ledger, staged)
     return base.with_(ledger=ledger.select(*LEDGER_COLUMNS), raw=raw, staged=staged,
                       facts=facts_view(spark, base.facts, zones))
 

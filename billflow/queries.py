@@ -26,9 +26,9 @@ from billflow.functions.values import (
     zero_fill_to_double as zero_fill_expr,
 )
 from billflow.functions import naming
-from billflow.operators import analytics, audit, dedup, dispositions, ingest, load
+from billflow.operators import analytics, audit, dedup, dispositions, formats, ingest, lines, load
 from billflow.operators.conform import field
-from billflow.plans import backfill, ingest_job, load_history, load_job, quarantine_history as quarantine, recovery, zones as zone_store
+from billflow.plans import backfill, corrections, ingest_job, load_history, load_job, quarantine_history as quarantine, recovery, zones as zone_store
 from billflow.schemas import (
     DATE_COLUMNS,
     DEFAULT_CARRIER,
@@ -230,6 +230,10 @@ def hash_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- load rules
 
+def _staged_csv_heads(t: InvoiceTables) -> DataFrame:
+    return csvscan.parse_staged_heads(t.staged.where(csvscan.is_csv_name(F.col("blob_name"))))
+
+
 def _staged_csv_parsed(t: InvoiceTables) -> DataFrame:
     return load.parse_staged(t.staged.where(csvscan.is_csv_name(F.col("blob_name"))))
 
@@ -256,7 +260,7 @@ def skip_ledger_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def require_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged '.csv' blobs whose header names controlno, childid and carrier."""
-    p = _staged_csv_parsed(_tables(spark, tables_dir))
+    p = _staged_csv_heads(_tables(spark, tables_dir))
     need = F.array(*[F.lit(c) for c in GATE_COLUMNS])
     return p.where(F.size(F.array_except(need, F.col("names"))) == 0).select("blob_name")
 
@@ -271,9 +275,9 @@ def first_row_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _load_manifest(spark: SparkSession, tables_dir: str) -> tuple[InvoiceTables, DataFrame]:
+def _unloaded_blobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return t, load.load_manifest(t.staged, t.ledger, t.facts)
+    return load.gate_blobs(t.staged, t.ledger, t.facts).where(F.col("passes_gate") & ~F.col("already_loaded"))
 
 
 def gate_carrier_client(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,23 +296,17 @@ def gate_carrier_client(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def skip_loaded_controlnos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gated blobs whose first-record control number has no fact rows yet."""
-    _, m = _load_manifest(spark, tables_dir)
-    return m.where(F.col("passes_gate") & ~F.col("already_loaded")).select(
-        "blob_name", F.col("first_controlno").alias("controlno")
-    )
+    return _unloaded_blobs(spark, tables_dir).select("blob_name", F.col("first_controlno").alias("controlno"))
 
 
 def first_file_per_controlno(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The blob the load takes for each control number, and how many competed."""
-    _, m = _load_manifest(spark, tables_dir)
-    return m.where(F.col("passes_gate") & ~F.col("already_loaded")).groupBy(
-        F.col("first_controlno").alias("controlno")
-    ).agg(F.min("blob_name").alias("blob_name"), F.count(F.lit(1)).alias("candidates"))
+    return _unloaded_blobs(spark, tables_dir).groupBy(F.col("first_controlno").alias("controlno")).agg(F.min("blob_name").alias("blob_name"), F.count(F.lit(1)).alias("candidates"))
 
 
 def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each header field of staged '.csv' blobs with its normalised name."""
-    p = _staged_csv_parsed(_tables(spark, tables_dir))
+    p = _staged_csv_heads(_tables(spark, tables_dir))
     e = p.select("blob_name", F.posexplode("header").alias("_pos", "raw_name"))
     return e.select(
         "blob_name", (F.col("_pos") + 1).cast("int").alias("field_position"), "raw_name",
@@ -318,7 +316,7 @@ def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rename_client_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised headers with clientid read as childid, and whether names collide."""
-    p = _staged_csv_parsed(_tables(spark, tables_dir)).where(F.col("header").isNotNull())
+    p = _staged_csv_heads(_tables(spark, tables_dir)).where(F.col("header").isNotNull())
     return p.select(
         "blob_name", F.col("names").alias("columns"),
         (F.size(F.array_distinct("names")) < F.size("names")).alias("collision"),
@@ -327,7 +325,7 @@ def rename_client_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Renamed headers without the routing carrier column."""
-    p = _staged_csv_parsed(_tables(spark, tables_dir)).where(F.col("header").isNotNull())
+    p = _staged_csv_heads(_tables(spark, tables_dir)).where(F.col("header").isNotNull())
     return p.select(
         "blob_name", F.filter("names", lambda n: n != "carrier").alias("columns"),
         F.array_contains("names", "carrier").alias("had_carrier"),
@@ -418,7 +416,7 @@ def normalize_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_columns_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged '.csv' blobs lacking columns the load needs, naming them."""
-    p = _staged_csv_parsed(_tables(spark, tables_dir)).where(F.col("header").isNotNull())
+    p = _staged_csv_heads(_tables(spark, tables_dir)).where(F.col("header").isNotNull())
     required = F.array(*[F.lit(c) for c in FACT_COLUMNS + ["carrier"]])
     missing = F.filter(required, lambda c: ~F.array_contains(F.col("names"), c))
     out = p.select("blob_name", missing.alias("missing")).where(F.size("missing") > 0)
@@ -562,6 +560,30 @@ def repeated_fact_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.repeated_fact_lines(_tables(spark, tables_dir).facts)
 
 
+def same_lines_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that hold the lines of another file of their client, in any order of lines and columns."""
+    t = _tables(spark, tables_dir)
+    return lines.same_lines_registrations(t.landing, t.clients)
+
+
+def corrected_file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charge lines that each re-uploaded version adds, removes and changes."""
+    t = _tables(spark, tables_dir)
+    return lines.corrected_file_changes(t.landing, t.clients)
+
+
+def name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File names of one client that differ only in letter case or trailing spaces."""
+    t = _tables(spark, tables_dir)
+    current = ingest.lookup_client(landing_src.list_landing_files(t.landing), t.clients)
+    return audit.name_collisions(t.ledger, current.where(~csvscan.is_transformed_name(F.col("file_name"))))
+
+
+def measure_format_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged files whose amounts agree only when commas or brackets are read otherwise than the load does."""
+    return formats.measure_format_conflicts(_staged_records(_tables(spark, tables_dir)))
+
+
 # ---------------------------------------------------------------- fact reports
 
 def monthly_charges_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -678,6 +700,11 @@ def remove_double_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_job.run_double_load_removal(spark, _tables(spark, tables_dir), _job_zones(spark, "clean-up"))
 
 
+def apply_corrected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace loaded lines, staged copy, archived bytes and ledger entry of re-uploaded files, under their numbers."""
+    return corrections.run_corrections(spark, _tables(spark, tables_dir), _job_zones(spark, "corrections"))
+
+
 def load_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Blobs judged, loaded, quarantined and skipped, and lines appended, by each daily load run."""
     return load_history.load_run_summary(_tables(spark, tables_dir))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billflow.functions.text import decode_latin1, decode_utf8, normalize_name, split_records
+from billflow.functions.text import FIRST_RECORDS, decode_latin1, decode_utf8, normalize_name, split_fields, split_records
 from billflow.schemas import FACT_COLUMNS, GATE_COLUMNS, SOURCE_COLUMNS
 
 STAGED_COLUMNS = GATE_COLUMNS + SOURCE_COLUMNS
@@ -41,22 +41,31 @@ def parse_files(
     if staged:
         names = F.transform(names, lambda n: F.when(n == "clientid", F.lit("childid")).otherwise(n))
     body = F.filter(F.col("_all"), lambda r, i: i > 0)
-    parsed = (
-        parsed.withColumn("header", header)
-        .withColumn("names", names)
-        .withColumn("body", body)
-        .drop("_all")
-    )
+    parsed = parsed.withColumns({"header": header, "names": names, "body": body}).drop("_all")
     widest = F.coalesce(F.array_max(F.transform("body", lambda r: F.size(r))), F.lit(0))
     rejected = widest > F.size("header")
     if staged:
         rejected = rejected | (F.size(F.array_distinct("names")) < F.size("names"))
-    parsed = parsed.withColumn("records", F.size("body").cast("bigint")).withColumn(
-        "rejected", F.coalesce(rejected, F.lit(False))
-    )
-    for c in index if index is not None else INDEXED_COLUMNS:
-        parsed = parsed.withColumn(f"_i_{c}", column_index(F.col("names"), c))
-    return barrier(parsed)
+    places = {f"_i_{c}": column_index(F.col("names"), c) for c in (index if index is not None else INDEXED_COLUMNS)}
+    return barrier(parsed.withColumns({
+        "records": F.size("body").cast("bigint"), "rejected": F.coalesce(rejected, F.lit(False)), **places,
+    }))
+
+
+def parse_staged_heads(staged: DataFrame) -> DataFrame:
+    """Staged blobs with ``header``, ``names``, ``_i_<column>`` and a ``body`` of the first record at most.
+
+    The rest of each file is not split, so this can't tell ``records`` or ``rejected``.
+    """
+    text = decode_utf8(F.col("content"))
+    lines = staged.withColumns({f"_line{i}": F.regexp_extract(text, FIRST_RECORDS, i) for i in (1, 2)})
+    lines = barrier(lines.withColumns({
+        "header": F.when(F.col("_line1") != "", split_fields(F.col("_line1"))),
+        "body": F.when(F.col("_line2") != "", F.array(split_fields(F.col("_line2")))).otherwise(F.array().cast("array<array<string>>")),
+    }).drop("_line1", "_line2"))
+    names = F.transform("header", lambda n: F.when(normalize_name(n) == "clientid", F.lit("childid")).otherwise(normalize_name(n)))
+    named = lines.withColumn("names", names)
+    return barrier(named.withColumns({f"_i_{c}": column_index(F.col("names"), c) for c in INDEXED_COLUMNS}))
 
 
 def barrier(df: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ fact table. ``InvoiceTables`` bundles them so every operator takes the same inpu
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,24 +51,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-@dataclass(frozen=True)
 class InvoiceTables:
     """The inputs of the ingest and load jobs.
 
     clients: client registry. landing: listing log of the upload folders, with
     bytes. staged: the staged container (blob_name, length, last_modified, content).
     raw: listing of the raw archive. ledger: the control ledger. facts: loaded lines.
+
+    Each is a DataFrame or a function that opens it, which runs when the table is first used.
     """
 
-    clients: DataFrame
-    landing: DataFrame
-    staged: DataFrame
-    raw: DataFrame
-    ledger: DataFrame
-    facts: DataFrame
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        self._tables = tables
+
+    def __getattr__(self, name: str) -> DataFrame:
+        tables = self.__dict__.get("_tables", {})
+        if name not in tables:
+            raise AttributeError(name)
+        if not isinstance(tables[name], DataFrame):
+            tables[name] = tables[name]()
+        return tables[name]
 
-    def with_(self, **changes) -> "InvoiceTables":
-        return replace(self, **changes)
+    def with_(self, **changes: DataFrame) -> "InvoiceTables":
+        return InvoiceTables(**{**self._tables, **changes})
 
 
 def table_path(folder: str, name: str) -> str:
@@ -77,11 +82,12 @@ def table_path(folder: str, name: str) -> str:
 
 def read_tables(spark: SparkSession, folder: str) -> InvoiceTables:
     """Read the six tables stored as ``<folder>/<name>.parquet``."""
+    opened = lambda name, schema: lambda: read_table(spark, table_path(folder, name), schema)
     return InvoiceTables(
-        clients=read_table(spark, table_path(folder, "carrier_clients"), CLIENT_SCHEMA),
-        landing=read_table(spark, table_path(folder, "landing_files"), LANDING_SCHEMA),
-        staged=read_table(spark, table_path(folder, "staged_blobs"), BLOB_SCHEMA),
-        raw=read_table(spark, table_path(folder, "raw_blobs"), RAW_LISTING_SCHEMA),
-        ledger=read_table(spark, table_path(folder, "control_master"), LEDGER_SCHEMA),
-        facts=read_table(spark, table_path(folder, "ebill_facts"), FACT_SCHEMA),
+        clients=opened("carrier_clients", CLIENT_SCHEMA),
+        landing=opened("landing_files", LANDING_SCHEMA),
+        staged=opened("staged_blobs", BLOB_SCHEMA),
+        raw=opened("raw_blobs", RAW_LISTING_SCHEMA),
+        ledger=opened("control_master", LEDGER_SCHEMA),
+        facts=opened("ebill_facts", FACT_SCHEMA),
     )
