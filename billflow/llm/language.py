@@ -24,8 +24,8 @@ WIDTHS = (2, 3, 4)
 PAD = max(WIDTHS) - 1
 #: Language of texts that hold no letter.
 UNDETERMINED = "und"
-#: Characters of a training row's text that are learned from; predictions read whole texts.
-LEARNED_CHARS = 4_000
+#: Characters of the stretch that a training row gives, from anywhere in its text.
+STRETCH = 2 * WINDOW
 
 
 def windows(texts: list[bytes], length: int = WINDOW) -> tuple[Sequences, np.ndarray]:
@@ -77,8 +77,12 @@ class LanguageModel:
 
 
 def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 1_500) -> LanguageModel:
-    """Fit the network on about ``per_language`` rows of each language that occurs."""
-    rows = labelled.select(F.substring(text_col, 1, LEARNED_CHARS).alias("text"), F.col(lang_col).alias("lang"))
+    """Fit the network on a stretch of about ``per_language`` rows of each language that occurs.
+
+    The stretch is cut out where the text is read, so long texts cost the driver no more than short ones.
+    """
+    start = 1 + F.floor(F.rand(13) * F.greatest(F.lit(1), F.length(text_col) - STRETCH + 1))
+    rows = labelled.select(F.substr(F.col(text_col), start.cast("int"), F.lit(STRETCH)).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
     return LanguageModel.fit(to_pandas(spread_sample(rows, "lang", per_language)))
 

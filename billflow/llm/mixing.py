@@ -5,9 +5,9 @@ corpus is) and 0 (all sources equal). Lowering the exponent evens the mixture ou
 repeats small sources more. The exponent is bisected to the largest value that reaches
 the wanted entropy and keeps to the repetition limit.
 
-Every document is dealt into one of its source's blocks by hash. A pass over a source
-takes its blocks in an order of its own; the last pass stops when the source's token
-budget is spent.
+Every document is dealt into one of its source's blocks by hash. Each pass over a source
+takes its blocks in a permutation of its own; the last pass stops when the source's token
+budget is spent. All sources spread their passes evenly over the mixture.
 """
 
 from __future__ import annotations
@@ -82,13 +82,14 @@ def mix_sources(
 ) -> DataFrame:
     """Each input row once for every pass that takes it.
 
-    All input columns, then ``mix_pass`` (from 0), ``mix_block``, ``mix_order`` (sorting by
-    it shuffles the mixture) and ``mix_weight`` (the source's part of all tokens after mixing).
+    All input columns, then ``mix_pass`` (from 0), ``mix_block``, ``mix_order`` (from 0 to
+    about 1: sorted by it, the sources keep their weights from beginning to end) and ``mix_weight`` (the source's part of all tokens after mixing).
 
     The largest source by weight per token is passed over once, and every other one at
     least once: no row is lost, and no source is repeated more than ``max_passes`` times.
     Tokens are words between white space. A null source is a source of its own; sources
-    without any token are passed over once, with weight 0.
+    without any token are passed over once, with weight 0. Input columns must not have the
+    names of the added ones.
     """
     tokens = F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"\S+")), F.lit(0)).cast("long")
     name = F.coalesce(F.concat(F.lit("s"), F.col(source_col).cast("string")), F.lit(""))
@@ -106,14 +107,15 @@ def mix_sources(
     passes = F.when(F.col("tokens") > 0, F.pow(most / F.col("share"), F.lit(1 - mixture.exponent))).otherwise(1.0)
     weight = F.when(F.col("tokens") > 0, F.pow("share", F.lit(mixture.exponent)) / mixture.total).otherwise(0.0)
     plan = sources.select("__source", F.col("tokens").alias("all"), passes.alias("passes"), weight.alias("mix_weight"))
-    last = F.floor(F.col("passes") + 1e-9)
-    order = Window.partitionBy("__source").orderBy(F.xxhash64("mix_block", last), "mix_block")
+    whole = F.floor(F.col("passes") + 1e-9)
+    rest = (F.col("passes") - whole) * F.col("all")
+    turns = blocks.join(plan, "__source").withColumn("mix_pass", F.explode(F.sequence(F.lit(0), whole.cast("int"))))
+    order = Window.partitionBy("__source", "mix_pass").orderBy(F.xxhash64("__source", "mix_pass", "mix_block"), "mix_block")
     before = F.coalesce(F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    rest = (F.col("passes") - last) * F.col("all")
-    schedule = blocks.join(plan, "__source").select(
-        "__source", "mix_block", "mix_weight", (last + (before + F.col("tokens") / 2 <= rest).cast("long") * (rest > 0.5).cast("long")).alias("__times")
-    )
+    turns = turns.withColumns({"__place": F.row_number().over(order) - 1, "__before": before})
+    taken = (F.col("mix_pass") < whole) | ((rest > 0.5) & (F.col("__before") + F.col("tokens") / 2 <= rest))
+    schedule = turns.where(taken).select("__source", "mix_block", "mix_weight", "mix_pass", "__place", F.greatest("passes", F.lit(1.0)).alias("__passes"))
     placed = dealt.join(schedule, ["__source", "mix_block"])
-    repeated = placed.withColumn("mix_pass", F.explode(F.sequence(F.lit(0), (F.col("__times") - 1).cast("int"))))
-    order = F.xxhash64(F.col(key_col), F.col("mix_pass"))
-    return repeated.select(*[F.col(c) for c in df.columns], "mix_pass", "mix_block", order.alias("mix_order"), "mix_weight")
+    within = F.pmod(F.xxhash64(F.col(key_col), F.col("mix_pass")), F.lit(1 << 20)) / (1 << 20)
+    order = (F.col("mix_pass") + (F.col("__place") + within) / BLOCKS) / F.col("__passes")
+    return placed.select(*[F.col(c) for c in df.columns], "mix_pass", "mix_block", order.alias("mix_order"), "mix_weight")

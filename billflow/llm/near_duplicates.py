@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from billflow.llm.components import connected_components
-from billflow.llm.quality import text_key
-from billflow.llm.textbatch import map_texts
+from billflow.llm.textbatch import map_texts, text_key
 from billflow.session import written_table
 
 #: Samples of a band, and the chance that two texts just alike enough share no band.

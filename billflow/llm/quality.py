@@ -3,9 +3,8 @@
 Menus, notices and footers stand in many documents of a host. Lines are normalised and
 hashed, and the documents of each host that hold a line are counted. Lines above the
 limit are removed; a document that keeps too little is rejected. Copies of one document
-also share their lines, but say nothing about the host's layout. So a text counts by what
-it holds beside the lines that many texts share, and texts that agree in the smallest hash
-of their other lines, as copies and edited copies mostly do, count as one.
+also share their lines, but say nothing about the host's layout. So each group of
+near-duplicate texts counts as one document.
 
 Menus have a few words to a line. Such short lines count where they stand next to each
 other; a single one between longer lines is more often part of the text, and stays.
@@ -22,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from billflow.llm.textbatch import map_texts
+from billflow.llm.near_duplicates import near_duplicate_groups
+from billflow.llm.textbatch import map_texts, text_key
 from billflow.session import written_table
 
 SYMBOLS = "#*$%&|<>"
@@ -33,11 +33,8 @@ MAX_REPEATED_PERCENT = 30
 #: Documents of a host that may hold the same line; words that a line needs to be counted without a short neighbour.
 MAX_DOCUMENTS = 20
 MIN_LINE_WORDS = 5
-#: Smallest line hashes kept of each text, to find one that few other texts share.
-SKETCH = 16
-#: Part of its words that a text has outside widely shared lines: up to the first it is a
-#: copy and does not count, from the second on it counts as a whole document.
-COPY_PART, WHOLE_PART = 0.1, 0.4
+#: Similarity of texts that count as one document; copies with a few lines added or changed have it.
+COPY_PERCENT = 70
 DIGITS = re.compile(rb"[0-9]+")
 LETTER = re.compile(rb"[0-9A-Za-z\x80-\xff]")
 
@@ -80,8 +77,8 @@ def counted_words(lines: list[bytes]) -> list[int]:
     return sizes
 
 
-def measures(text: str | None) -> tuple[int, int, int, int, int, list[int], list[dict]]:
-    """Words, their characters, symbols, repeated lines, words in repeated runs; smallest line hashes; the lines that count for the host."""
+def measures(text: str | None) -> tuple[int, int, int, int, int, list[dict]]:
+    """Words, their characters, symbols, repeated lines, words in repeated runs; the lines that count for the host."""
     text = text or ""
     words = text.encode().split()
     lines = [line for line in text.encode().split(b"\n") if line.split()]
@@ -93,45 +90,34 @@ def measures(text: str | None) -> tuple[int, int, int, int, int, list[int], list
             counted[code] = counted.get(code, 0) + size
     found = [{"line": code, "words": size} for code, size in counted.items()]
     repeated = len(lines) - len(set(lines))
-    return len(words), chars, sum(map(text.count, SYMBOLS)), repeated, repeated_words(words), sorted(set(codes))[:SKETCH], found
+    return len(words), chars, sum(map(text.count, SYMBOLS)), repeated, repeated_words(words), found
 
 
 def measure_documents(df: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Columns ``keep``, the five counts of every whole text, ``sketch`` (its smallest line hashes) and ``lines`` (line, words)."""
+    """Columns ``keep``, the five counts of every whole text and ``lines`` (line, words)."""
 
     def make() -> Callable[[list], list]:
         return lambda texts: list(map(list, zip(*map(measures, texts))))
 
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     line = StructType([StructField(n, LongType()) for n in ("line", "words")])
-    arrays = [StructField("sketch", ArrayType(LongType())), StructField("lines", ArrayType(line))]
+    arrays = [StructField("lines", ArrayType(line))]
     schema = StructType([StructField(n, LongType()) for n in names] + arrays)
     return map_texts(df, text_col, list(keep), schema, make)
 
 
-def text_key(text_col: str):
-    """128 bits that tell texts apart; rows with equal texts share them."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+def frequent_lines(df: DataFrame, held: DataFrame, text_col: str, max_documents: int) -> DataFrame:
+    """Lines (``__host``, ``line``) of more than ``max_documents`` documents, near duplicates counted once.
 
-
-def frequent_lines(rows: DataFrame, held: DataFrame, max_documents: int) -> DataFrame:
-    """Lines (``__host``, ``line``) of more than ``max_documents`` documents, copies of one document not counted.
-
-    ``held`` has the lines that more than so many texts hold, by text; ``rows`` the measures.
+    ``held`` has the lines that more than so many distinct texts hold, by text. Only those
+    texts are searched for near duplicates.
     """
-    shared = held.groupBy("__host", "__key").agg(F.sum("words").alias("shared_words"), F.collect_set("line").alias("shared"))
-    texts = rows.groupBy("__host", "__key").agg(F.first("n_words").alias("n_words"), F.first("sketch").alias("sketch"))
-    own = 1 - F.col("shared_words") / F.col("n_words")
-    part = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (own - COPY_PART) / (WHOLE_PART - COPY_PART)))
-    family = F.coalesce(F.array_min(F.array_except("sketch", "shared")), F.col("__key.a"))
-    return (
-        shared.join(texts, ["__host", "__key"])
-        .select("__host", family.alias("family"), part.alias("part"), F.explode("shared").alias("line"))
-        .groupBy("__host", "line", "family").agg(F.max("part").alias("part"))
-        .groupBy("__host", "line").agg(F.sum("part").alias("documents"))
-        .where(F.col("documents") > max_documents).select("__host", "line")
-    )
+    ids = held.select(F.col("__key.a").alias("id")).distinct()
+    texts = df.select(text_key(text_col)["a"].alias("id"), F.col(text_col).alias("text")).join(ids, "id", "left_semi")
+    groups = near_duplicate_groups(texts, "id", "text", percent=COPY_PERCENT).select("id", "component_id").distinct()
+    counted = held.select("__host", "line", F.col("__key.a").alias("id")).join(groups, "id")
+    documents = counted.groupBy("__host", "line", "component_id").agg(F.lit(1).alias("one")).groupBy("__host", "line").agg(F.count("*").alias("documents"))
+    return documents.where(F.col("documents") > max_documents).select("__host", "line")
 
 
 def judge_documents(
@@ -152,13 +138,13 @@ def judge_documents(
     lines = texts.select("__host", "__key", F.inline("lines"))
     common = lines.groupBy("__host", "line").agg(F.count("*").alias("texts")).where(F.col("texts") > max_documents)
     held = written_table(lines.join(common.select("__host", "line"), ["__host", "line"]))
-    removed = held.join(frequent_lines(rows, held, max_documents), ["__host", "line"]).groupBy("__host", "__key").agg(
+    removed = held.join(frequent_lines(df, held, text_col, max_documents), ["__host", "line"]).groupBy("__host", "__key").agg(
         F.sum("words").alias("removed_words"), F.collect_set("line").alias("removed_lines")
     )
     left = F.col("n_words") - F.col("removed_words")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (
-        rows.drop("lines", "sketch").join(removed, ["__host", "__key"], "left")
+        rows.drop("lines").join(removed, ["__host", "__key"], "left")
         .withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (2 * left >= F.col("n_words")))
@@ -185,11 +171,11 @@ def apply_quality_rules(df: DataFrame, text_col: str = "text", host_col: str = "
     small next to the documents.
     """
     verdicts = judge_documents(df, text_col, host_col, keep=())
-    changes = verdicts.where(~F.col("kept") | F.col("removed_lines").isNotNull()).groupBy("host", "key").agg(
-        F.first("kept").alias("__kept"), F.first("removed_lines").alias("__lines")
-    )
+    changes = verdicts.where(~F.col("kept") | F.col("removed_lines").isNotNull()).groupBy(
+        F.col("host").alias("__changed_host"), F.col("key").alias("__changed_key")
+    ).agg(F.first("kept").alias("__kept"), F.first("removed_lines").alias("__lines"))
     keyed = df.withColumns({"__host": F.coalesce(F.col(host_col).cast("string"), F.lit("")), "__key": text_key(text_col)})
-    joined = keyed.join(changes, (F.col("__host") == F.col("host")) & (F.col("__key") == F.col("key")), "left")
+    joined = keyed.join(changes, (F.col("__host") == F.col("__changed_host")) & (F.col("__key") == F.col("__changed_key")), "left")
     kept = joined.where(F.coalesce("__kept", F.lit(True)))
 
     @F.pandas_udf("string")

@@ -3,8 +3,9 @@
 Beside three fixed patterns, every long run of key characters is a candidate. A window
 slides over it and keeps the count of each character, so that one step changes two
 counts and the Shannon entropy follows without counting again. Where a window is above
-the limit of its character class, the whole key around it is reported, unless the
-allow-list names it: parts of a key can lie below the limit by chance.
+the limit of its character class, the whole key around it is reported: parts of a key can
+lie below the limit by chance. Two things suppress a report: the allow-list, and words and
+numbers that make up half of the stretch or more, as in addresses, paths and identifiers.
 """
 
 from __future__ import annotations
@@ -40,11 +41,13 @@ CLASSES = (
     ("random_hex", re.compile(rf"[0-9A-Fa-f]{{{WINDOW},}}"), 3.0),
     ("random", re.compile(rf"(?![a-z]+[0-9]+(?![a-z0-9]))[a-z0-9]{{{WINDOW},}}"), 3.3),  # but no word with a number
     ("random", re.compile(rf"(?![A-Z]+[0-9]+(?![A-Z0-9]))[A-Z0-9]{{{WINDOW},}}"), 3.3),
-    ("random", CANDIDATE, 3.8),
+    ("random", CANDIDATE, 3.5),
 )
 #: Between the marks of a candidate: a piece, and pieces that are words or short numbers and no part of a key.
 PIECE = re.compile(r"[A-Za-z0-9]+=*")
 PLAIN = re.compile(r"[A-Z]?[a-z]{3,}[0-9]{0,4}=*|[A-Za-z]?[0-9]{1,4}=*")
+#: Pieces that don't speak for a key: words, also several with capitals, with a number; abbreviations; numbers and dates.
+ORDINARY = re.compile(r"[A-Z]{1,8}[0-9]{0,4}|[A-Z]?[a-z]+(?:[A-Z][a-z]{2,})*[0-9]{0,4}=*|[A-Za-z]{0,2}[0-9]{1,8}[a-z]{0,2}=*|[0-9]{1,4}x[0-9]{1,4}")
 #: Strings that look random and are none, matched from their start.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUID
@@ -85,8 +88,15 @@ def random_spans(text: str, limit: float) -> Iterator[tuple[int, int]]:
 
 
 def mixed(text: str) -> bool:
-    """Whether a string has digits and letters; words alone are no keys."""
-    return any(c.isdigit() for c in text) and any(c.isalpha() for c in text)
+    """Whether a string has two of digits, capitals and small letters; words alone are no keys."""
+    return any(c.isdigit() for c in text) + any(c.isupper() for c in text) + any(c.islower() for c in text) > 1
+
+
+def ordinary(text: str) -> bool:
+    """Whether words and numbers make up half of a string's letters and digits or more."""
+    pieces = PIECE.findall(text)
+    plain = sum(len(p) for p in pieces if ORDINARY.fullmatch(p))
+    return 2 * plain >= sum(map(len, pieces))
 
 
 def whole_key(text: str, bounds: tuple[int, int], start: int, end: int) -> tuple[int, int]:
@@ -127,7 +137,8 @@ class Scanner:
                             left = max((e for _, _, e in found if e <= a), default=0)
                             right = min((s for _, s, _ in found if s >= b), default=len(text))
                             first, last = whole_key(text, candidate.span(), a, b)
-                            found.append((kind, max(first, left), min(last, right)))
+                            if not ordinary(text[first:last]):
+                                found.append((kind, max(first, left), min(last, right)))
         return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
 

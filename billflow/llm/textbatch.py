@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -58,3 +58,9 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays(passed + arrays, names=[*keep, *arrow.names])
 
     return kept.mapInArrow(run, out)
+
+
+def text_key(text_col: str) -> Column:
+    """128 bits that tell texts apart; rows with equal texts share them."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))

@@ -212,3 +212,35 @@ def test_mixing_reaches_its_targets_and_loses_no_row(spark):
         if r.source in ("big", "mid"):
             assert r.n / total == pytest.approx(r.weight, rel=0.05)
     assert mix_sources(spark.createDataFrame([], DOCUMENT)).count() == 0
+
+
+def test_a_host_of_boilerplate_pages_is_removed_whole(spark):
+    """Pages made up for the test: 60 with little text of their own, 200 edited copies of one article, 40 articles."""
+    draw = random.Random(2)
+    word = lambda: "".join(draw.choices("abcdefghij", k=6))
+    line = lambda n: " ".join(word() for _ in range(n))
+    notice = "\n".join(line(8) for _ in range(7))
+    article = [line(10) for _ in range(20)]
+    pages = [("shop", f"{notice}\n{line(24)}") for _ in range(60)]
+    pages += [("news", "\n".join([*article[:i % 20], line(10), *article[i % 20 + 1:]])) for i in range(200)]
+    pages += [("blog", "\n".join(line(10) for _ in range(5))) for _ in range(40)]
+    rows = [(i, host, text, "extra", "extra", 1.0) for i, (host, text) in enumerate(pages)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string, host string, key string, mix_weight double")
+    kept = {r.doc_id for r in judge_documents(documents).where("kept").collect()}
+    assert kept == set(range(60, 300))
+    left = apply_quality_rules(documents)
+    assert left.columns == documents.columns and {r.doc_id for r in left.collect()} == kept
+    assert left.join(documents, ["doc_id", "text"]).count() == 240
+
+
+def test_each_pass_takes_its_blocks_in_an_order_of_its_own(spark):
+    rows = [(i, "small" if i % 5 == 0 else "large", "word " * 50) for i in range(4_000)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"), evenness=1.0).toPandas()
+    small = mixed[mixed.source == "small"]
+    orders = [part.groupby("mix_block").mix_order.min().sort_values().index.tolist() for _, part in small.groupby("mix_pass")]
+    assert len(orders) == 4 and len({tuple(o) for o in orders}) == 4
+    for _, part in mixed.groupby(["source", "mix_pass"]):  # blocks stay together
+        runs = part.sort_values("mix_order").mix_block
+        assert (runs != runs.shift()).sum() == runs.nunique()
+    half = mixed.sort_values("mix_order").head(len(mixed) // 2)
+    assert abs((half.source == "small").mean() - (mixed.source == "small").mean()) < 0.03
