@@ -46,7 +46,8 @@ def secrets(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataF
 
 def source_mixture(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Documents of small sources are repeated until the sources have their target weights; none is lost."""
-    return mix_sources(documents).select(*documents.columns)
+    rows = documents.select(F.struct("*").alias("document"), "doc_id", "source", "text")
+    return mix_sources(rows).select("document.*")
 
 
 def encoding(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
