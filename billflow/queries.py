@@ -28,7 +28,7 @@ from billflow.functions.values import (
 from billflow.functions import naming
 from billflow.operators import analytics, audit, dedup, dispositions, formats, ingest, lines, load
 from billflow.operators.conform import field
-from billflow.plans import backfill, corrections, ingest_job, load_history, load_job, quarantine_history as quarantine, recovery, zones as zone_store
+from billflow.plans import backfill, chunk_archive, corrections, ingest_job, load_history, load_job, quarantine_history as quarantine, recovery, zones as zone_store
 from billflow.schemas import (
     DATE_COLUMNS,
     DEFAULT_CARRIER,
@@ -41,7 +41,7 @@ from billflow.schemas import (
     TIMESTAMP_COLUMNS,
 )
 from billflow.session import written_table
-from billflow.sources import csvscan, landing as landing_src
+from billflow.sources import csvscan, landing as landing_src, staged_files
 from billflow.sources.tables import InvoiceTables, read_tables
 
 
@@ -630,10 +630,13 @@ def ingest_unique_content(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_R
 
 
 def write_staged_csv(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """The staged CSV files an ingest run writes, read back from the staged zone."""
+    """The staged copies of an ingest run as CSV files, one for each row returned."""
     zones = _job_zones(spark, "ingest")
     run = ingest_job.run_ingest(spark, _tables(spark, tables_dir), zones, run_ts)
-    return ingest_job.written_staged(spark, zones, run.run_id).select(
+    staged, folder = ingest_job.written_staged(spark, zones, run.run_id), zones.path("staged_files")
+    staged_files.write_staged_files(staged, folder)
+    files = staged_files.read_staged_files(spark, folder).select("blob_name")
+    return staged.join(files, "blob_name").select(
         F.col("blob_name").alias("staged_name"), "controlno", "clientid", "columns", "records"
     )
 
@@ -647,6 +650,13 @@ def archive_raw(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) ->
     )
 
 
+def archive_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every version of every landing file in shared chunks, and check that each can be read back."""
+    zones = _job_zones(spark, "chunks")
+    chunk_archive.run_chunk_archive(spark, _tables(spark, tables_dir).landing, zones)
+    return chunk_archive.archive_report(spark, zones)
+
+
 def append_ledger(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """The ledger after an ingest run: the existing rows plus the run's registrations."""
     base = _tables(spark, tables_dir)
