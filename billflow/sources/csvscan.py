@@ -37,9 +37,7 @@ def parse_files(
     text = decode_latin1(F.col(content)) if encoding == "latin1" else decode_utf8(F.col(content))
     parsed = df.withColumn("_all", split_records(text))
     header = F.get(F.col("_all"), 0)
-    names = F.transform(header, normalize_name)
-    if staged:
-        names = F.transform(names, lambda n: F.when(n == "clientid", F.lit("childid")).otherwise(n))
+    names = header_names(header, staged)
     body = F.filter(F.col("_all"), lambda r, i: i > 0)
     parsed = parsed.withColumns({"header": header, "names": names, "body": body}).drop("_all")
     widest = F.coalesce(F.array_max(F.transform("body", lambda r: F.size(r))), F.lit(0))
@@ -63,8 +61,7 @@ def parse_staged_heads(staged: DataFrame) -> DataFrame:
         "header": F.when(F.col("_line1") != "", split_fields(F.col("_line1"))),
         "body": F.when(F.col("_line2") != "", F.array(split_fields(F.col("_line2")))).otherwise(F.array().cast("array<array<string>>")),
     }).drop("_line1", "_line2"))
-    names = F.transform("header", lambda n: F.when(normalize_name(n) == "clientid", F.lit("childid")).otherwise(normalize_name(n)))
-    named = lines.withColumn("names", names)
+    named = lines.withColumn("names", header_names(F.col("header"), staged=True))
     return barrier(named.withColumns({f"_i_{c}": column_index(F.col("names"), c) for c in INDEXED_COLUMNS}))
 
 
@@ -79,6 +76,14 @@ def barrier(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
+def header_names(header: Column, staged: bool) -> Column:
+    """Header names trimmed and lower-cased; staged files call the fact table's childid clientid."""
+    names = F.transform(header, normalize_name)
+    if staged:
+        names = F.transform(names, lambda n: F.when(n == "clientid", F.lit("childid")).otherwise(n))
+    return names
+
+
 def column_index(names: Column, column: str) -> Column:
     """1-based position of the first header name equal to ``column``; 0 when absent."""
     return F.coalesce(F.array_position(names, F.lit(column)), F.lit(0))
