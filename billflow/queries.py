@@ -26,7 +26,7 @@ from billflow.functions.values import (
     zero_fill_to_double as zero_fill_expr,
 )
 from billflow.functions import naming
-from billflow.operators import analytics, audit, dedup, dispositions, formats, ingest, lines, load
+from billflow.operators import analytics, audit, billing, dedup, dispositions, formats, ingest, lines, load
 from billflow.operators.conform import field
 from billflow.plans import backfill, chunk_archive, corrections, ingest_job, load_history, load_job, quarantine_history as quarantine, recovery, zones as zone_store
 from billflow.schemas import (
@@ -731,3 +731,22 @@ def quarantine_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recover_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger rows added for staged files whose registration was lost."""
     return recovery.run_ledger_recovery(spark, _tables(spark, tables_dir), _job_zones(spark, "recovery"))
+
+
+# ---------------------------------------------------------------- bills and feeds
+
+def invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments, lines and charges of each loaded carrier invoice, files loaded twice counted once."""
+    t = _tables(spark, tables_dir)
+    return billing.invoice_totals(t.ledger, t.facts)
+
+
+def freight_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice lines whose freight is far above the usual price for the same service, zone and weight."""
+    return billing.freight_outliers(_tables(spark, tables_dir).facts)
+
+
+def silent_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each registered client last uploaded, and whether it was never silent for so long before."""
+    t = _tables(spark, tables_dir)
+    return billing.silent_clients(t.clients, t.landing)
