@@ -38,10 +38,29 @@ TEMPLATES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ),
-    "GPL": (
-        "This work is licensed under the GNU General Public License",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation",
+    **{
+        name: tuple(
+            form.format(kind) for kind in kinds for form in (
+                "Licensed under the GNU {}General Public License", "This work is licensed under the GNU {}General Public License",
+                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+                "Public License as published by the Free Software Foundation",
+            )
+        )
+        for name, kinds in (("GPL", ("",)), ("LGPL", ("Lesser ", "Library ")), ("AGPL", ("Affero ",)))
+    },
+    "MPL-2.0": (
+        "Released under the Mozilla Public License 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    ),
+    "ISC": (
+        "Released under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    "CC0": (
+        "Released under CC0",
+        "CC0 1.0 Universal",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
     ),
     **{
         f"CC-{short}": (
@@ -58,8 +77,14 @@ TEMPLATES = {
         )
     },
 }
+#: The line that names a file's licence by its identifier in source code.
+for _name in TEMPLATES:
+    TEMPLATES[_name] += (f"SPDX-License-Identifier: {_name}",)
 #: Words that name a licence, rare ones first. A notice must match all that its template holds, and is searched for by the first.
-NAMING = tuple("gnu bsd apache cc mit noncommercial sharealike noderivatives attribution nc sa nd general 2".split())
+NAMING = tuple(
+    "gnu lgpl agpl gpl mozilla mpl isc cc0 bsd apache cc mit lesser affero library noncommercial sharealike noderivatives "
+    "attribution nc sa nd general 2".split()
+)
 WORD = re.compile(r"[^\W_]+")
 #: Least part of a template that a notice must cover.
 COVERAGE = 0.8
@@ -147,7 +172,7 @@ class Finder:
         return [*((start + a, c) for a, c in before), (at, place), *((at + 1 + a, place + 1 + c) for a, c in after)]
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
-        """(licence, coverage, start, end) of each notice, by position; of notices that overlap, the longest match."""
+        """(licence, coverage, start, end) of each notice, by position; of notices that overlap, the longest match, then the shortest text."""
         lowered = text.lower()
         if not any(word in lowered and whole.search(lowered) for word, whole in self.whole.items()):
             return []
@@ -171,7 +196,7 @@ class Finder:
                     found.append((len(pairs), name, len(pairs) / len(template), tokens[a].start(), tokens[b].end()))
                     done = b + 1
         kept: list[tuple[str, float, int, int]] = []
-        for _, name, covered, a, b in sorted(found, key=lambda f: (-f[0], -f[2], f[3])):
+        for _, name, covered, a, b in sorted(found, key=lambda f: (-f[0], -f[2], f[4] - f[3], f[3])):
             if all(b <= s or e <= a for _, _, s, e in kept):
                 kept.append((name, covered, a, b))
         return sorted(kept, key=lambda f: f[2])
