@@ -64,16 +64,11 @@ def registered_files(landing: DataFrame, clients: DataFrame) -> DataFrame:
     return cur.join(reg, cur.client_folder == reg.client_name, "inner")
 
 
-def landing_from_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Build a landing listing from real folders laid out as ``<root>/<client>/uploads/<file>``.
-
-    Uses Spark's binary-file source. It skips zero-byte files and names starting
-    with '_' or '.', as Hadoop input formats do.
-    """
-    df = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/*/uploads/*")
+def as_listing(files: DataFrame) -> DataFrame:
+    """A landing listing from rows of the binary-file source, for paths that end in ``<client>/uploads/<file>``."""
     parts = F.split(F.col("path"), "/")
     n = F.size(parts)
-    return df.select(
+    return files.select(
         F.col("path"),
         F.element_at(parts, n - 2).alias("client_folder"),
         F.url_decode(F.replace(F.element_at(parts, n), F.lit("+"), F.lit("%2B"))).alias("file_name"),
@@ -82,3 +77,29 @@ def landing_from_folder(spark: SparkSession, root: str) -> DataFrame:
         F.current_timestamp().alias("listed_at"),
         F.col("content"),
     )
+
+
+def upload_paths(root: str) -> str:
+    return f"{root.rstrip('/')}/*/uploads/*"
+
+
+def landing_from_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Build a landing listing from real folders laid out as ``<root>/<client>/uploads/<file>``.
+
+    Uses Spark's binary-file source. It skips zero-byte files and names starting
+    with '_' or '.', as Hadoop input formats do.
+    """
+    return as_listing(spark.read.format("binaryFile").load(upload_paths(root)))
+
+
+def arriving_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """The same listing as a stream: each batch holds the files that are new in the folders.
+
+    A path is read once, so a file uploaded again under its name is not listed again. Files
+    must appear whole, by a rename for example.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return as_listing(reader.load(upload_paths(root)))
