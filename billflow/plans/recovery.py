@@ -15,7 +15,7 @@ from billflow.operators import load
 from billflow.plans.zones import Zones, new_run_id, state
 from billflow.schemas import DEFAULT_CARRIER, LEDGER_COLUMNS, SOURCE_SYSTEM
 from billflow.session import written_table
-from billflow.sources.tables import InvoiceTables
+from billflow.sources.tables import InvoiceTables, path_exists
 
 STAGED_NAME = r"(?s)^(.+?)_transformed_([0-9]{8}_[0-9]{6})_(.+)$"
 
@@ -62,5 +62,7 @@ def run_ledger_recovery(spark: SparkSession, base: InvoiceTables, zones: Zones)
     added = lost.where("registered")
     zones.append(added.select(*LEDGER_COLUMNS, "staged_name", F.lit(run_id).alias("run_id")), "ledger")
     rest = lost.where("not registered").select("controlno", "clientid", "filename", "staged_name")
+    if path_exists(spark, zones.path("lost_numbers")):
+        rest = written_table(rest.join(spark.read.parquet(zones.path("lost_numbers")), ["controlno", "staged_name"], "left_anti").select(*rest.columns))
     zones.append(rest.withColumn("run_id", F.lit(run_id)), "lost_numbers")
     return added.select(*LEDGER_COLUMNS)

@@ -13,6 +13,7 @@ container and fact table of an earlier system) and appends to its own zones:
 - ``removed``: copies of the lines that a removal of double loads hid
 - ``corrections``, ``corrected_staged``, ``corrected_raw`` and ``superseded``: what re-uploaded
   files changed (``billflow.plans.corrections``), visible once the load log names it
+- ``retired`` and ``retired_names``: staged files taken out after their lines were loaded
 - ``dispositions`` and ``quarantine``: per-run outcomes
 
 ``state`` reads the starting tables together with the zones, giving the jobs the
@@ -165,6 +166,15 @@ def corrected(spark: SparkSession, zones: Zones, ledger: DataFrame, staged: Data
     return ledger, staged.unionByName(conform(copies, BLOB_SCHEMA)).join(older, "blob_name", "left_anti")
 
 
+def without_retired(spark: SparkSession, zones: Zones, staged: DataFrame) -> DataFrame:
+    """The staged container without retired files; a file staged again under such a name counts."""
+    names = spark.read.parquet(zones.path("retired_names")).select(
+        F.col("blob_name").alias("_name"), F.col("last_modified").alias("_modified")
+    )
+    same = (F.col("blob_name") == F.col("_name")) & F.col("last_modified").eqNullSafe(F.col("_modified"))
+    return staged.join(names, same, "left_anti")
+
+
 def state(spark: SparkSession, base: InvoiceTables, zones: Zones) -> InvoiceTables:
     """The tables as the last run left them: the starting tables plus the zones."""
     ledger = base.ledger.unionByName(conform(zones.ledger(spark), LEDGER_SCHEMA))
@@ -173,6 +183,8 @@ def state(spark: SparkSession, base: InvoiceTables, zones: Zones) -> InvoiceTabl
     staged = base.staged.unionByName(conform(zones.staged(spark), BLOB_SCHEMA))
     if path_exists(spark, zones.path("corrections")):
         ledger, staged = corrected(spark, zones, ledger, staged)
+    if path_exists(spark, zones.path("retired_names")):
+        staged = without_retired(spark, zones, staged)
     return base.with_(ledger=ledger.select(*LEDGER_COLUMNS), raw=raw, staged=staged,
                       facts=facts_view(spark, base.facts, zones))
 

@@ -28,7 +28,7 @@ from billflow.functions.values import (
 from billflow.functions import naming
 from billflow.operators import analytics, audit, billing, dedup, dispositions, formats, ingest, lines, load
 from billflow.operators.conform import field
-from billflow.plans import backfill, chunk_archive, corrections, ingest_job, load_history, load_job, quarantine_history as quarantine, recovery, zones as zone_store
+from billflow.plans import backfill, chunk_archive, corrections, ingest_job, load_history, load_job, quarantine_history as quarantine, recovery, retirement, zones as zone_store
 from billflow.schemas import (
     DATE_COLUMNS,
     DEFAULT_CARRIER,
@@ -733,6 +733,11 @@ def recover_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recovery.run_ledger_recovery(spark, _tables(spark, tables_dir), _job_zones(spark, "recovery"))
 
 
+def retire_loaded_blobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move staged files whose lines are all loaded out of the staged container."""
+    return retirement.run_retirement(spark, _tables(spark, tables_dir), _job_zones(spark, "retirement"))
+
+
 # ---------------------------------------------------------------- bills and feeds
 
 def invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -244,3 +244,12 @@ def test_lost_registrations_return_to_the_ledger(spark, base, scratch_dir):
     assert {no: [r[c] for c in same] for no, r in got.items()} == {r["controlno"]: [r[c] for c in same] for r in written}
     assert all(r["filehash"] is None for r in got.values())
     assert run_ledger_recovery(spark, lost, again).count() == 0
+
+    # files that the ledger has under other numbers stay lost and are reported once
+    taken = lost.with_(ledger=state(spark, lost, again).ledger.withColumn("controlno", F.col("controlno") + 1_000_000))
+    other = Zones(os.path.join(scratch_dir, "other"))
+    reported = []
+    for _ in range(2):
+        assert run_ledger_recovery(spark, taken, other).count() == 0
+        reported.append(spark.read.parquet(other.path("lost_numbers")).count())
+    assert reported == [len(written)] * 2
