@@ -91,7 +91,9 @@ def mix_sources(
     without any token are passed over once, with weight 0. Input columns must not have the
     names of the added ones.
     """
-    tokens = F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"\S+")), F.lit(0)).cast("long")
+    # one letter for each word: counting matches would hold all words of a text at once
+    letters = F.regexp_replace(F.regexp_replace(text_col, r"\S++", "x"), r"\s++", "")
+    tokens = F.coalesce(F.length(letters), F.lit(0)).cast("long")
     name = F.coalesce(F.concat(F.lit("s"), F.col(source_col).cast("string")), F.lit(""))
     block = F.pmod(F.xxhash64(F.col(key_col), F.lit(1)), F.lit(BLOCKS))
     dealt = df.withColumns({"__source": name, "mix_block": block})
