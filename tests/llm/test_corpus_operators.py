@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from billflow.llm import near_duplicates as near
 from billflow.llm import vectors
 from billflow.llm.components import connected_components
+from billflow.llm.keymarks import mark_keys
 from billflow.llm.mixing import mix_sources
 from billflow.llm.quality import apply_quality_rules, judge_documents
 
@@ -124,6 +125,30 @@ def test_one_document_of_each_group_stays(spark):
     assert near.drop_near_duplicates(spark.createDataFrame([], DOCUMENT)).count() == 0
 
 
+def test_marks_hold_every_key_and_few_others(spark):
+    df = spark.range(-20_000, 20_000).withColumn("id", F.when(F.col("id") != 7, F.col("id")))
+    marked = {r.id for r in mark_keys(df, "id", df.where("id % 4 = 0 or id is null")).where("__marked").collect()}
+    wanted = set(range(-20_000, 20_000, 4))
+    assert wanted <= marked and None not in marked and len(marked - wanted) < 60
+
+
+@pytest.mark.parametrize("step", [near.drop_near_duplicates, apply_quality_rules])
+def test_texts_that_stay_as_they_are_do_not_move(spark, step):
+    """Rows that take part in no join keep their order, also where no side of a join is small enough to broadcast."""
+    rng = random.Random(12)
+    page = lambda: " ".join("".join(rng.choices("abcdefgh", k=8)) for _ in range(40))
+    rows = [(i, page(), "host") for i in range(200)]
+    rows += [(200 + i, "too short" if i % 2 else rows[0][1], "host") for i in range(10)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = [r.doc_id for r in step(spark.createDataFrame(rows[::-1], DOCUMENT)).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    alone = [i for i in kept if 0 < i < 200]
+    assert alone == list(range(199, 0, -1))
+
+
 def brute_quality(text: str | None) -> tuple[int, ...]:
     text = text or ""
     spaces = set(" \t\n\v\f\r")
